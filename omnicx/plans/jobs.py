@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from omnicx.operators import actions as act
 from omnicx.operators import customers as cust
-from omnicx.operators import facts, web
+from omnicx.operators import evaluation as ev
+from omnicx.operators import facts, quality, reports, sampling, web
+from omnicx.plans import datasets as ds
 from omnicx.plans import feature_tables as ft
+from omnicx.sources import tables
 from omnicx.sources.loader import Sources
+from omnicx.sources.schemas import FEATURE_SOURCES
 from omnicx.spec import DEFAULT_SPEC
 
 SPEC = DEFAULT_SPEC
@@ -132,3 +136,156 @@ def build_customer_table_fanout(spark: SparkSession, source_dir: str) -> DataFra
     """The customer table as the original left-join chain builds it (pairs may repeat)."""
     table = ft.customer_table_fanout(_src(spark, source_dir), SPEC)
     return table.select(*SPEC.keys, *act.channel_column_names(SPEC))
+
+
+# --- model evaluation over scored validation rows ----------------------------
+
+def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _src(spark, source_dir).model_scores
+
+
+def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four true-versus-predicted cells per task and model, empty cells included."""
+    return ev.confusion_matrix(_scores(spark, source_dir))
+
+
+def confusion_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confusion cells as shares of their true class."""
+    return ev.confusion_normalized(_scores(spark, source_dir))
+
+
+def binary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy, error, recall, FPR, precision, specificity and F1 per task and model."""
+    return ev.binary_metrics(_scores(spark, source_dir))
+
+
+def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact ROC AUC per task and model."""
+    return ev.roc_auc(_scores(spark, source_dir))
+
+
+def roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact ROC points per task and model."""
+    return ev.roc_curve(_scores(spark, source_dir))
+
+
+def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every metric and AUC per task and model, ranked by AUC within the task."""
+    return ev.compare_models(_scores(spark, source_dir))
+
+
+def approx_roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AUC per task and model from at most 1,000 quantile thresholds."""
+    return ev.approx_roc_auc(_scores(spark, source_dir))
+
+
+# --- sampling, balancing and data sets ---------------------------------------
+
+def sample_customer_base(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """A repeatable half sample of the customer base, capped at one million rows, for trial runs."""
+    base = ft.customer_base(_src(spark, source_dir), SPEC)
+    return sampling.sample_rows(base, list(SPEC.keys), 0.5, seed, cap=1_000_000).select(*SPEC.keys)
+
+
+def undersample_classes(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """The same number of pairs of each e-billing label value (150,000 at full size)."""
+    base = ft.customer_base(_src(spark, source_dir), SPEC)
+    chosen = sampling.undersample(base, ds.EBILLING_LABEL, 150_000, list(SPEC.keys), seed)
+    return chosen.select(*SPEC.keys, ds.EBILLING_LABEL)
+
+
+def train_validation_split(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Balanced pairs assigned 70/30 to training and validation, by customer."""
+    balanced = undersample_classes(spark, source_dir, seed)
+    return ds.split_by_customer(balanced, seed).select(*SPEC.keys, "conjunto")
+
+
+def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and share per e-billing label value, with the imbalance ratio."""
+    base = ft.customer_base(_src(spark, source_dir), SPEC)
+    return reports.class_balance(base, ds.EBILLING_LABEL).withColumnRenamed(ds.EBILLING_LABEL, "label")
+
+
+def ebilling_dataset(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Balanced e-billing examples from the customer table (key and label shown)."""
+    table = ft.customer_table(_src(spark, source_dir), SPEC)
+    return ds.ebilling_dataset(table, 150_000, seed, SPEC).select(*SPEC.keys, "label")
+
+
+def complaint_channel_dataset(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Balanced complaint examples labelled by whether they came through the web."""
+    rows = ft.action_links(_src(spark, source_dir), SPEC)
+    return ds.complaint_channel_dataset(rows, 90_000, seed, SPEC)
+
+
+# --- business summaries ------------------------------------------------------
+
+def ebilling_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-billing share of contracts per tariff and customer segment."""
+    return reports.ebilling_rate_by_segment(ft.customer_base(_src(spark, source_dir), SPEC))
+
+
+def ebilling_by_web_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-billing uptake of pairs that visited the e-billing web pages versus those that did not."""
+    return reports.ebilling_by_web_visit(ft.customer_enriched(_src(spark, source_dir), SPEC))
+
+
+def complaint_channel_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly complaint actions by web, other and unknown channel."""
+    return reports.complaint_channel_by_month(ft.action_links(_src(spark, source_dir), SPEC), SPEC)
+
+
+def customer_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct contacts per customer and channel."""
+    src = _src(spark, source_dir)
+    return reports.customer_channel_mix(src.actions, src.interactions, SPEC)
+
+
+def approx_topic_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct sessions per web topic over the whole log."""
+    return reports.approx_topic_sessions(_src(spark, source_dir).web_events, SPEC)
+
+
+def approx_invoice_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice count and approximate median and 90th percentile per invoice kind."""
+    return reports.approx_invoice_quantiles(_src(spark, source_dir).invoices)
+
+
+def approx_active_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct self-service web customers per month."""
+    return reports.approx_active_customers_by_month(_src(spark, source_dir).web_events)
+
+
+# --- source checks -----------------------------------------------------------
+
+def load_sources_with_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts and exact repeated rows of the eight sources, read with declared types."""
+    src = _src(spark, source_dir)
+    return quality.source_repeats({name: src[name] for name in FEATURE_SOURCES})
+
+
+_FACT_KEYS = {
+    "invoices": ("cod_cliente", "cod_contrato"),
+    "claims": ("cod_cliente", "cod_contrato"),
+    "web_events": ("cliente", "contrato"),
+    "daily_sessions": ("cliente", "contrato"),
+}
+
+
+def source_key_integrity(spark: SparkSession, source_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Rows and orphaned rows per fact table; orphans are written to a quarantine table."""
+    src = _src(spark, source_dir)
+    flagged = {"contracts": (quality.flag_orphans(src.contracts, ("cod_cliente",), src.customers, ("cod_cliente",)),
+                             ("cod_cliente", "cod_contrato"))}
+    for name, keys in _FACT_KEYS.items():
+        flagged[name] = (quality.flag_orphans(src[name], keys, src.contracts, SPEC.keys), keys)
+    quarantine = None
+    for name, (df, keys) in flagged.items():
+        q = quality.quarantine_rows(name, df, keys)
+        quarantine = q if quarantine is None else quarantine.unionByName(q)
+    tables.replace_table(quarantine, quarantine_path or tables.table_path(spark, "quarantine"))
+    summary = None
+    for name, (df, _) in flagged.items():
+        s = quality.integrity_summary(name, df)
+        summary = s if summary is None else summary.unionByName(s)
+    return summary

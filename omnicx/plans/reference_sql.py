@@ -229,3 +229,41 @@ FEATURE_TABLE_ORACLES = {
     "build_customer_table": CUSTOMER_TABLE_SQL,
     "build_customer_table_fanout": CUSTOMER_TABLE_FANOUT_SQL,
 }
+
+CLASS_BALANCE_SQL = f"""WITH {BASE_CTE},
+c AS (SELECT ind_facturacion_eltrn AS label, CAST(count(*) AS BIGINT) AS filas FROM base
+      WHERE ind_facturacion_eltrn IS NOT NULL GROUP BY ind_facturacion_eltrn)
+SELECT label, filas, CAST(filas AS DOUBLE) / sum(filas) OVER () AS cuota,
+       CASE WHEN count(*) OVER () > 1 THEN CAST(max(filas) OVER () AS DOUBLE) / min(filas) OVER () END AS ratio
+FROM c"""
+
+EBILLING_RATE_BY_SEGMENT_SQL = f"""WITH {BASE_CTE}
+SELECT tip_tarifa_boe, cod_segmento_1, CAST(count(*) AS BIGINT) AS contratos,
+       CAST(count(*) FILTER (WHERE ind_facturacion_eltrn = 1) AS BIGINT) AS con_factura_electronica,
+       CAST(count(*) FILTER (WHERE ind_facturacion_eltrn = 1) AS DOUBLE) / nullif(count(ind_facturacion_eltrn), 0) AS tasa
+FROM base GROUP BY tip_tarifa_boe, cod_segmento_1"""
+
+EBILLING_BY_WEB_VISIT_SQL = f"""WITH {ENRICHED_CTE},
+v AS (SELECT CAST(coalesce(facturaelectronica, 0) >= 1 AS INTEGER) AS visito, ind_facturacion_eltrn FROM enriched)
+SELECT visito, CAST(count(*) AS BIGINT) AS contratos, CAST(count(ind_facturacion_eltrn) AS BIGINT) AS con_label,
+       CAST(count(*) FILTER (WHERE ind_facturacion_eltrn = 1) AS BIGINT) AS con_factura_electronica,
+       CAST(count(*) FILTER (WHERE ind_facturacion_eltrn = 1) AS DOUBLE) / nullif(count(ind_facturacion_eltrn), 0) AS tasa
+FROM v GROUP BY visito"""
+
+COMPLAINT_CHANNEL_BY_MONTH_SQL = f"""WITH {BASE_CTE}, {ACTIONS_CTE}, {ACTION_TABLE_CTE},
+m AS (
+  SELECT strftime(feh_fecha_alta, '%Y-%m') AS mes,
+         CAST(count(*) FILTER (WHERE tip_canal = 'WE') AS BIGINT) AS web,
+         CAST(count(*) FILTER (WHERE tip_canal IS NOT NULL AND tip_canal <> 'WE') AS BIGINT) AS otros,
+         CAST(count(*) FILTER (WHERE tip_canal IS NULL) AS BIGINT) AS sin_canal
+  FROM action_table WHERE tipo = 'QuejasReclamaciones' GROUP BY 1)
+SELECT mes, web, otros, sin_canal, web + otros + sin_canal AS total,
+       CAST(web AS DOUBLE) / nullif(web + otros, 0) AS cuota_web
+FROM m"""
+
+FEATURE_TABLE_ORACLES.update({
+    "class_balance": CLASS_BALANCE_SQL,
+    "ebilling_rate_by_segment": EBILLING_RATE_BY_SEGMENT_SQL,
+    "ebilling_by_web_visit": EBILLING_BY_WEB_VISIT_SQL,
+    "complaint_channel_by_month": COMPLAINT_CHANNEL_BY_MONTH_SQL,
+})
