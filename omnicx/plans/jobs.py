@@ -8,6 +8,10 @@ session's shared work folder (see `omnicx.sources.tables.work_dir`).
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from omnicx.operators import actions as act
 from omnicx.operators import customers as cust
 from omnicx.operators import evaluation as ev
 from omnicx.operators import facts, quality, reports, sampling, web
+from omnicx.operators import features as feat
 from omnicx.plans import datasets as ds
+from omnicx.plans import modeling
 from omnicx.plans import feature_tables as ft
 from omnicx.sources import tables
 from omnicx.sources.loader import Sources
@@ -289,3 +295,162 @@ def source_key_integrity(spark: SparkSession, source_dir: str, quarantine_path:
         s = quality.integrity_summary(name, df)
         summary = s if summary is None else summary.unionByName(s)
     return summary
+
+
+# --- feature preparation for models ------------------------------------------
+
+def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ft.customer_enriched(_src(spark, source_dir), SPEC)
+
+
+def date_feature_columns() -> list[str]:
+    return ["fec_alta_cliente", "fec_baja_cliente", "fec_nac_cte", "fec_verificacion"] + [
+        c for name, _ in SPEC.topics for c in (f"prim_{name}", f"ult_{name}")]
+
+
+def fill_missing_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base text columns with NULL or '' replaced by their own category, 'NULO'."""
+    base = ft.customer_base(_src(spark, source_dir), SPEC)
+    return feat.fill_missing_categories(base, SPEC.keys, cust.BASE_STRING_COLUMNS)
+
+
+def missing_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """0/1 flags of missing numeric features, set before imputation."""
+    return feat.missing_indicators(_enriched(spark, source_dir), SPEC.keys, feat.NUMERIC_FEATURES)
+
+
+def impute_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numeric features as doubles with missing values replaced by the column mean."""
+    return feat.impute_mean(_enriched(spark, source_dir), SPEC.keys, feat.NUMERIC_FEATURES)
+
+
+def dates_to_int(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date features as yyyyMMdd integers."""
+    return feat.dates_to_int(_enriched(spark, source_dir), SPEC.keys, date_feature_columns())
+
+
+def scale_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imputed numeric features scaled to the unit interval by their minimum and maximum."""
+    imputed = impute_mean(spark, source_dir)
+    return feat.scale_unit(imputed, SPEC.keys, feat.NUMERIC_FEATURES)
+
+
+def index_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category numbered by frequency (ties by text), unseen values in one extra slot."""
+    filled = fill_missing_categories(spark, source_dir)
+    cols = list(cust.BASE_STRING_COLUMNS)
+    indexer = StringIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols], handleInvalid="keep",
+                            stringOrderType="frequencyDesc").fit(filled)
+    return indexer.transform(filled).select(*SPEC.keys, *[f"{c}_idx" for c in cols])
+
+
+def one_hot_encode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category index as a 0/1 array with one extra slot for unseen values."""
+    indexed = index_categories(spark, source_dir)
+    cols = list(cust.BASE_STRING_COLUMNS)
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_v" for c in cols],
+                            handleInvalid="keep", dropLast=True).fit(indexed)
+    out = encoder.transform(indexed)
+    return out.select(*SPEC.keys, *[vector_to_array(f"{c}_v").alias(f"{c}_vec") for c in cols])
+
+
+def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scaled numerics, missing flags and one-hot categories as one feature array, with the e-billing label."""
+    enriched = _enriched(spark, source_dir)
+    prep = feat.FeaturePrep(feat.NUMERIC_FEATURES, cust.BASE_STRING_COLUMNS).fit(enriched)
+    labelled = enriched.where(F.col(ds.EBILLING_LABEL).isNotNull())
+    return prep.transform(labelled).select(
+        *SPEC.keys, vector_to_array("features").alias("features"),
+        F.col(ds.EBILLING_LABEL).cast("double").alias("label"))
+
+
+# --- task data sets, models and experiments ----------------------------------
+
+def _task_dataset(spark: SparkSession, source_dir: str, task: str, seed: int) -> DataFrame:
+    src = _src(spark, source_dir)
+    if task == ds.EBILLING:
+        return ds.ebilling_dataset(ft.customer_table(src, SPEC), 150_000, seed, SPEC)
+    return ds.complaint_channel_dataset(ft.action_table(src, SPEC), 90_000, seed, SPEC)
+
+
+def _model_dir(spark: SparkSession) -> str:
+    return os.path.join(tables.work_dir(spark), "models")
+
+
+def prepare_model_features(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """The e-billing data set as feature arrays, with the preparation fitted on its training side."""
+    dataset = _task_dataset(spark, source_dir, ds.EBILLING, seed)
+    marked = ds.split_by_customer(dataset, seed).checkpoint()
+    prep = modeling.task_features(ds.EBILLING, marked.columns).fit(marked.where(F.col("conjunto") == "train"))
+    return prep.transform(marked).select(*SPEC.keys, "conjunto", "label",
+                                         vector_to_array("features").alias("features"))
+
+
+def _fit_both_tasks(spark: SparkSession, source_dir: str, model_name: str, seed: int) -> DataFrame:
+    out = None
+    for task in (ds.EBILLING, ds.COMPLAINT_CHANNEL):
+        train, validation = modeling.split_sides(_task_dataset(spark, source_dir, task, seed), seed)
+        fitted = modeling.fit_task_model(train, validation, task, model_name,
+                                         os.path.join(_model_dir(spark), task, model_name))
+        out = fitted.validation_scores if out is None else out.unionByName(fitted.validation_scores)
+    return out
+
+
+def fit_logistic_regression(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Logistic regression per task: fitted on training rows, validation rows scored."""
+    return _fit_both_tasks(spark, source_dir, "logistic_regression", seed)
+
+
+def fit_decision_tree(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """One classification tree per task: fitted on training rows, validation rows scored."""
+    return _fit_both_tasks(spark, source_dir, "decision_tree", seed)
+
+
+def fit_random_forest(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """A 20-tree random forest per task: fitted on training rows, validation rows scored."""
+    return _fit_both_tasks(spark, source_dir, "random_forest", seed)
+
+
+def fit_gradient_boosted_trees(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Ten rounds of gradient-boosted trees per task: fitted on training rows, validation rows scored."""
+    return _fit_both_tasks(spark, source_dir, "gbt", seed)
+
+
+def fit_linear_svm(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """A linear support-vector classifier per task: fitted on training rows, validation rows scored."""
+    return _fit_both_tasks(spark, source_dir, "linear_svm", seed)
+
+
+def score_with_saved_model(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED,
+                           model_name: str = "logistic_regression") -> DataFrame:
+    """Reload each task's saved model and score every row of the task data set."""
+    out = None
+    for task in (ds.EBILLING, ds.COMPLAINT_CHANNEL):
+        path = os.path.join(_model_dir(spark), task, model_name)
+        dataset = _task_dataset(spark, source_dir, task, seed).checkpoint()
+        if not os.path.exists(os.path.join(path, "metadata")):
+            train, validation = modeling.split_sides(dataset, seed)
+            modeling.fit_task_model(train, validation, task, model_name, path)
+        scored = modeling.score(modeling.load_model(path), dataset, task, model_name)
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def _experiment(spark: SparkSession, source_dir: str, task: str, seed: int) -> DataFrame:
+    dataset = _task_dataset(spark, source_dir, task, seed)
+    table, scores = modeling.run_experiment(spark, dataset, task, seed, _model_dir(spark))
+    root = tables.table_root(spark)
+    tables.replace_table(scores, os.path.join(root, f"validation_scores_{task}"))
+    stored = tables.replace_table(table, os.path.join(root, f"model_comparison_{task}"))
+    return stored.select("modelo", "accuracy", "error", "recall", "fpr", "precision", "specificity", "f1", "auc",
+                         "rango")
+
+
+def ebilling_experiment(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """E-billing end to end: balanced data, split by customer, five models, metrics and AUC."""
+    return _experiment(spark, source_dir, ds.EBILLING, seed)
+
+
+def complaint_channel_experiment(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Complaint channel end to end: balanced complaints, split by customer, five models, metrics and AUC."""
+    return _experiment(spark, source_dir, ds.COMPLAINT_CHANNEL, seed)
