@@ -11,7 +11,7 @@ from importlib import resources
 
 def _sql_files() -> dict[str, str]:
     out: dict[str, str] = {}
-    for pkg in ("omnicx.operators", "omnicx.plans"):
+    for pkg in ("omnicx.operators", "omnicx.plans", "omnicx.streaming"):
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[:-4]] = entry.read_text()
@@ -23,4 +23,9 @@ def oracle_queries() -> dict[str, str]:
 
     out = _sql_files()
     out.update(FEATURE_TABLE_ORACLES)
+    # A stream, once fully consumed, must equal the batch job over the same rows.
+    out["stream_web_topic_activity"] = out["web_topic_activity"]
+    out["stream_daily_sessions"] = out["daily_sessions_from_web"]
+    out["stream_invoice_means"] = out["invoice_mean_per_contract"]
+    out["stream_action_channel_counts"] = out["action_channel_counts"]
     return out

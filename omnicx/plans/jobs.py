@@ -8,6 +8,7 @@ session's shared work folder (see `omnicx.sources.tables.work_dir`).
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
@@ -21,12 +22,13 @@ from omnicx.operators import evaluation as ev
 from omnicx.operators import facts, quality, reports, sampling, web
 from omnicx.operators import features as feat
 from omnicx.plans import datasets as ds
-from omnicx.plans import modeling
+from omnicx.plans import modeling, pipeline
 from omnicx.plans import feature_tables as ft
-from omnicx.sources import tables
+from omnicx.sources import delimited, tables
 from omnicx.sources.loader import Sources
 from omnicx.sources.schemas import FEATURE_SOURCES
 from omnicx.spec import DEFAULT_SPEC
+from omnicx.streaming import jobs as streams
 
 SPEC = DEFAULT_SPEC
 
@@ -454,3 +456,87 @@ def ebilling_experiment(spark: SparkSession, source_dir: str, seed: int = ds.DEF
 def complaint_channel_experiment(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
     """Complaint channel end to end: balanced complaints, split by customer, five models, metrics and AUC."""
     return _experiment(spark, source_dir, ds.COMPLAINT_CHANNEL, seed)
+
+
+# --- full rebuild, audit log and exports -------------------------------------
+
+def build_all_feature_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily full rebuild of every derived table and both exports; one row per table with its rows."""
+    summary, _ = pipeline.build_all_feature_tables(spark, source_dir, spec=SPEC)
+    return summary
+
+
+def audit_log_of_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit-log rows appended by one full rebuild, in run order."""
+    root = tables.table_root(spark)
+    _, run_id = pipeline.build_all_feature_tables(spark, source_dir, root, SPEC)
+    return pipeline.audit_rows(spark, root, run_id).select("fecha", "operacion")
+
+
+def _export_dir(spark: SparkSession, name: str) -> str:
+    return os.path.join(tables.table_root(spark), "exports", name)
+
+
+EXPORT_ACTION_COLUMNS = [c for c in act.ACTION_COLUMNS if c != "des_comentario"] + list(SPEC.keys)
+EXPORT_CUSTOMER_COLUMNS = [
+    "cod_cliente", "cod_contrato", "importe_medio", "reclamaciones", "sesiones_total", "sesiones_ult_mes",
+    "sesiones_ult_anyo", "fec_alta_cliente", "edad", "ind_facturacion_eltrn", "tip_cliente",
+] + act.channel_column_names(SPEC)
+
+
+def export_action_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classified action rows as capped pipe-delimited text, read back as text."""
+    rows = ft.action_export_rows(ft.action_table(_src(spark, source_dir), SPEC), SPEC)
+    back = pipeline.export_table(rows, _export_dir(spark, "action_table"), SPEC.export_cap)
+    return back.select(*EXPORT_ACTION_COLUMNS)
+
+
+def _customer_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ft.customer_export_rows(ft.customer_table(_src(spark, source_dir), SPEC), SPEC)
+
+
+def export_customer_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer table without customer-identifying columns as capped pipe-delimited text, read back."""
+    rows = _customer_export_rows(spark, source_dir)
+    back = pipeline.export_table(rows, _export_dir(spark, "customer_table"), SPEC.export_cap)
+    return back.select(*EXPORT_CUSTOMER_COLUMNS)
+
+
+def import_exported_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An exported customer table loaded back with its declared column types."""
+    rows = _customer_export_rows(spark, source_dir)
+    path = _export_dir(spark, "customer_table_for_import")
+    pipeline.export_table(rows, path, SPEC.export_cap)
+    result = delimited.import_delimited(spark, path, rows.schema)
+    rejected = result.rejected_count()
+    if rejected:
+        tables.replace_table(result.rejected, _export_dir(spark, "customer_table_rejected"))
+        logging.getLogger(__name__).warning("%d exported rows did not parse and were set aside", rejected)
+    return result.rows.select(*EXPORT_CUSTOMER_COLUMNS)
+
+
+# --- streaming -----------------------------------------------------------------
+
+def stream_web_topic_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web topic activity per pair, maintained from the page-hit stream."""
+    return streams.web_topic_activity(spark, source_dir, SPEC)
+
+
+def stream_daily_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily distinct sessions per pair, maintained from the page-hit stream."""
+    return streams.daily_sessions(spark, source_dir, SPEC)
+
+
+def stream_invoice_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean invoice amount per pair, maintained from the invoice stream."""
+    return streams.invoice_means(spark, source_dir, SPEC)
+
+
+def stream_action_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version per action id, maintained from the action loads."""
+    return streams.action_upserts(spark, source_dir)
+
+
+def stream_action_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classified action counts per pair, category and channel, maintained from the action loads."""
+    return streams.action_channel_counts(spark, source_dir, SPEC)
