@@ -52,8 +52,16 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigg
 
 def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None],
                output_mode: str = "append") -> None:
-    """Process every available row, then stop; progress is kept in `folder`/checkpoint."""
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    """Process every available row, then stop; progress is kept in `folder`/checkpoint.
+
+    Each micro-batch is materialised once with a reliable checkpoint before
+    the handler runs, because the handler reads it several times and a
+    stateful micro-batch plan must not be executed more than once.
+    """
+    def once(batch: DataFrame, batch_id: int) -> None:
+        handle(batch.checkpoint(), batch_id)
+
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(once)
          .option("checkpointLocation", os.path.join(folder, "checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -69,7 +77,7 @@ def web_topic_activity(spark: SparkSession, source_dir: str, spec: FeatureSpec =
     per_session = hits.groupBy(*member_keys).agg(F.min("fecha_evento").alias("mn"), F.max("fecha_evento").alias("mx"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert(spark, sessions, batch, member_keys)
+        merge.upsert(spark, sessions, batch, member_keys, bucket_keys=group_keys)
         touched = merge.rows_for_keys(spark, sessions, batch, group_keys)
         recount = touched.groupBy(*group_keys).agg(
             F.count("session_id").alias("sesiones"), F.min("mn").alias("min_evento"), F.max("mx").alias("max_evento"))
@@ -89,7 +97,7 @@ def daily_sessions(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEF
     members = hits.groupBy(*member_keys).agg(F.count(F.lit(1)).alias("hits"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert(spark, sessions, batch, member_keys)
+        merge.upsert(spark, sessions, batch, member_keys, bucket_keys=group_keys)
         touched = merge.rows_for_keys(spark, sessions, batch, group_keys)
         merge.upsert(spark, result, touched.groupBy(*group_keys).agg(F.count("session_id").alias("sesiones")),
                      group_keys)
@@ -115,6 +123,11 @@ def invoice_means(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFA
     return merge.read_table(spark, result).select(*keys, "importe_medio")
 
 
+def row_digest(cols: list[str]):
+    """SHA-256 of a row's values: one join key standing for a whole wide row."""
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     return act.latest_action_versions(rows)
 
@@ -157,11 +170,11 @@ def action_channel_counts(spark: SparkSession, source_dir: str, spec: FeatureSpe
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows = act.customer_actions(batch, interactions, spec).unionByName(
             act.contract_actions(batch, interactions, spec)).distinct()
-        merge.upsert(spark, distinct_rows, new_rows, row_keys)
+        merge.upsert(spark, distinct_rows, new_rows.withColumn("_row", row_digest(row_keys)), ["_row"])
         reached = act.attach_actions(new_rows.where(F.col("cod_entidad") == spec.customer_entity),
                                      new_rows.where(F.col("cod_entidad") == spec.contract_entity), pairs, spec)
         touched_pairs = reached.select(*spec.keys).distinct()
-        stored = merge.read_table(spark, distinct_rows)
+        stored = merge.read_table(spark, distinct_rows).drop("_row")
         recount = act.action_channel_counts(act.attach_actions(
             stored.where(F.col("cod_entidad") == spec.customer_entity),
             stored.where(F.col("cod_entidad") == spec.contract_entity), touched_pairs, spec), spec)

@@ -26,10 +26,15 @@ def table_exists(path: str) -> bool:
     return os.path.exists(path) and any(n.startswith(BUCKET) for n in os.listdir(path))
 
 
-def null_safe_match(keys: Sequence[str], left: str, right: str) -> Column:
+def _key_frame(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys under fresh names, so joining back to a related table is never a self-join."""
+    return df.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).distinct()
+
+
+def _match(keys: Sequence[str]) -> Column:
     cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_key{i}"))
         cond = c if cond is None else cond & c
     return cond
 
@@ -38,16 +43,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], buckets: int = 64) -> None:
-    """Replace the rows of `path` whose key (NULLs equal) appears in `updates`; insert the others."""
-    ups = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint()
+def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], buckets: int = 64,
+           bucket_keys: Sequence[str] | None = None) -> None:
+    """Replace the rows of `path` whose key (NULLs equal) appears in `updates`; insert the others.
+
+    Rows are bucketed by `bucket_keys` (a prefix of the key, by default the
+    whole key), so all members of one group share a bucket.
+    """
+    ups = updates.withColumn(BUCKET, bucket_of(bucket_keys or keys, buckets)).checkpoint()
     touched = [r[0] for r in ups.select(BUCKET).distinct().collect()]
     if not touched:
         return
     if table_exists(path):
         current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        kept = current.alias("c").join(ups.select(*keys).distinct().alias("u"),
-                                       null_safe_match(keys, "c", "u"), "left_anti")
+        kept = current.join(_key_frame(ups, keys), _match(keys), "left_anti")
         merged = kept.select(*ups.columns).unionByName(ups).checkpoint()
     else:
         merged = ups
@@ -57,10 +66,12 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
 
 def rows_for_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequence[str],
                   buckets: int = 64) -> DataFrame:
-    """Stored rows of `path` whose key appears in `keys_df`, reading only the buckets involved."""
+    """Stored rows of `path` whose `keys` appear in `keys_df`, reading only the buckets involved.
+
+    `keys` must be the columns the table is bucketed by.
+    """
     if not table_exists(path):
         return None
-    wanted = keys_df.select(*keys).distinct().withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[0] for r in wanted.select(BUCKET).distinct().collect()]
+    touched = [r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    return current.alias("c").join(wanted.alias("u"), null_safe_match(keys, "c", "u"), "left_semi").drop(BUCKET)
+    return current.join(_key_frame(keys_df, keys), _match(keys), "left_semi").drop(BUCKET)
