@@ -28,4 +28,6 @@ def oracle_queries() -> dict[str, str]:
     out["stream_daily_sessions"] = out["daily_sessions_from_web"]
     out["stream_invoice_means"] = out["invoice_mean_per_contract"]
     out["stream_action_channel_counts"] = out["action_channel_counts"]
+    # A refresh from the changes since a cutoff must reproduce the full rebuild.
+    out["incremental_customer_table_refresh"] = out["build_customer_table"]
     return out

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -540,3 +541,17 @@ def stream_action_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_action_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classified action counts per pair, category and channel, maintained from the action loads."""
     return streams.action_channel_counts(spark, source_dir, SPEC)
+
+
+def incremental_customer_table_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer table built from rows before a cutoff, then refreshed from the changes since.
+
+    After the refresh it must equal the full rebuild; key and channel counts are shown.
+    """
+    from omnicx.plans import incremental
+
+    cutoff = SPEC.as_of
+    path = os.path.join(tables.work_dir(spark), "incremental", uuid.uuid4().hex, "customer_table")
+    incremental.full_build(spark, incremental.sources_before(spark, source_dir, cutoff), path, SPEC)
+    refreshed = incremental.refresh(spark, source_dir, path, cutoff, SPEC)
+    return refreshed.select(*SPEC.keys, *act.channel_column_names(SPEC))

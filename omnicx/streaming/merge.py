@@ -75,3 +75,14 @@ def rows_for_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequ
     touched = [r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     return current.join(_key_frame(keys_df, keys), _match(keys), "left_semi").drop(BUCKET)
+
+
+def delete_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequence[str], buckets: int = 64) -> None:
+    """Remove the rows of `path` whose key appears in `keys_df`, rewriting only their buckets."""
+    touched = [r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
+    if not touched or not table_exists(path):
+        return
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    kept = current.join(_key_frame(keys_df, keys), _match(keys), "left_anti").checkpoint()
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET).parquet(path))
