@@ -151,17 +151,22 @@ def with_channel_counts(enriched: DataFrame, pivot: DataFrame, spec: FeatureSpec
 def with_channel_counts_fanout(enriched: DataFrame, counts: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The original left-join form: one row per other-channel group, multiplied across categories.
 
-    For each category, the web group and each non-web group are joined
-    separately, so a pair with m non-web groups repeats m times.
+    Per pair, one aggregation gathers each category's web total and the list
+    of its non-web group totals (at most one per channel code); exploding
+    each list, empty ones as a single 0, yields exactly the rows a chain of
+    left joins per category would, with one shuffle instead of twelve joins.
     """
     ck, kk = spec.keys
     canal, web = F.col("tip_canal"), F.lit(spec.web_channel)
-    out = enriched
+    aggs = []
+    for c in spec.channel_order:
+        is_c = F.col("tipo") == F.lit(c)
+        aggs += [F.sum(F.when(is_c & (canal == web), F.col("total"))).alias(f"{c}_Web"),
+                 F.collect_list(F.when(is_c & canal.isNotNull() & (canal != web), F.col("total"))).alias(f"_o_{c}")]
+    per_pair = counts.groupBy(ck, kk).agg(*aggs)
     for c in spec.channel_order:
-        of_c = counts.where(F.col("tipo") == F.lit(c))
-        w = of_c.where(canal == web).select(ck, kk, F.col("total").alias(f"{c}_Web"))
-        o = of_c.where(canal.isNotNull() & (canal != web)).select(ck, kk, F.col("total").alias(f"{c}_Otros"))
-        out = out.join(w, [ck, kk], "left").join(o, [ck, kk], "left")
+        per_pair = per_pair.withColumn(f"{c}_Otros", F.explode_outer(f"_o_{c}")).drop(f"_o_{c}")
+    out = enriched.join(per_pair, [ck, kk], "left")
     cols = []
     for c in spec.channel_order:
         wv, ov = zero_fill(f"{c}_Web"), zero_fill(f"{c}_Otros")

@@ -129,7 +129,8 @@ class FeaturePrep:
             + [f"CASE WHEN {_q(c)} IS NULL OR {_q(c)} = '' THEN '{MISSING_TOKEN}' ELSE {_q(c)} END AS {_q(c + '__cat')}"
                for c in cat])
         clean = SQLTransformer(statement=f"SELECT *, {clean_cols} FROM __THIS__")
-        cleaned = clean.transform(train)
+        # Three fitting passes (means, ranges, category counts) read the same rows.
+        cleaned = clean.transform(train).persist()
         means = _mean_stats(cleaned, [c + "__d" for c in num])
         imputed = cleaned.select(*[F.coalesce(F.col(c + "__d"), F.lit(means[c + "__d"])).alias(c) for c in num])
         ranges = _range_stats(imputed, num)
@@ -160,6 +161,7 @@ class FeaturePrep:
         assembler = VectorAssembler(
             inputCols=[c + "__s" for c in num] + [c + "__nulo" for c in num] + [c + "__vec" for c in cat],
             outputCol=self.output, handleInvalid="keep")
+        cleaned.unpersist()
         return PipelineModel(stages=stages + [assembler])
 
     @staticmethod
