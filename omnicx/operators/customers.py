@@ -103,9 +103,10 @@ def trim_customer_codes(customers: DataFrame) -> DataFrame:
 def clean_customers(customers: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Cleaned customer part of the base, one row per distinct cleaned row.
 
-    Rows are first clustered by customer id, which both satisfies the
-    distinct (its key set contains the id) and already places them where
-    the join with contracts needs them, so the customer side shuffles once.
+    The distinct and the later join shuffle separately. Clustering by
+    customer id first would save the small customer table one shuffle, but
+    a user-requested partitioning keeps adaptive execution from splitting a
+    customer that owns a large share of contracts in the join.
     """
     dates = customer_date_columns(spec)
     flags = dict((dst, presence_flag(src)) for src, dst in CONTACT_FLAGS)
@@ -119,7 +120,7 @@ def clean_customers(customers: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> D
             cols.append(strip_spaces(c).alias(c))
         else:
             cols.append(F.col(c))
-    return customers.select(*cols).repartition("cod_cliente").distinct()
+    return customers.select(*cols).distinct()
 
 
 def clean_contracts(contracts: DataFrame) -> DataFrame:
