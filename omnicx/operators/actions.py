@@ -44,7 +44,9 @@ def entity_actions(actions: DataFrame, interactions: DataFrame, entity: str,
     as an inner equi-join on the stripped contact id does. The channel is
     kept as stored, so 'WE ' is not web.
     """
-    a = (actions.where(strip_spaces("cod_entidad") == F.lit(entity))
+    # The `contains` test is implied by the stripped equality; unlike it, the
+    # Parquet reader can evaluate it while scanning.
+    a = (actions.where(F.col("cod_entidad").contains(entity) & (strip_spaces("cod_entidad") == F.lit(entity)))
          .withColumn("_contact", strip_spaces("cod_interac_cli")))
     i = interactions.select(
         strip_spaces("cod_interac_cli").alias("_contact"), "cod_ident_canal",

@@ -87,9 +87,16 @@ def session_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     return web.session_sums(_src(spark, source_dir).daily_sessions, SPEC)
 
 
-def daily_sessions_from_web(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily distinct-session counts per pair derived from raw page hits."""
-    return web.daily_sessions_from_web(_src(spark, source_dir).web_events, SPEC)
+def daily_sessions_from_web(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Daily distinct-session counts per pair derived from raw page hits.
+
+    The result replaces a table partitioned by year and month, so period
+    filters on it read only the partitions they need; the stored rows are returned.
+    """
+    daily = web.daily_sessions_from_web(_src(spark, source_dir).web_events, SPEC)
+    path = target or tables.table_path(spark, f"daily_sessions_from_web-{uuid.uuid4().hex[:8]}")
+    stored = tables.replace_table(daily, path, partition_by=["year", "month"])
+    return stored.select(*daily.columns)
 
 
 def build_customer_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
