@@ -8,6 +8,7 @@ session's shared work folder (see `omnicx.sources.tables.work_dir`).
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import uuid
@@ -383,8 +384,10 @@ def _task_dataset(spark: SparkSession, source_dir: str, task: str, seed: int) ->
     return ds.complaint_channel_dataset(ft.action_table(src, SPEC), 90_000, seed, SPEC)
 
 
-def _model_dir(spark: SparkSession) -> str:
-    return os.path.join(tables.work_dir(spark), "models")
+def _model_dir(spark: SparkSession, source_dir: str) -> str:
+    """Saved models of the data sets built from one source folder."""
+    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return os.path.join(tables.work_dir(spark), "models", tag)
 
 
 def prepare_model_features(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
@@ -401,7 +404,7 @@ def _fit_both_tasks(spark: SparkSession, source_dir: str, model_name: str, seed:
     for task in (ds.EBILLING, ds.COMPLAINT_CHANNEL):
         train, validation = modeling.split_sides(_task_dataset(spark, source_dir, task, seed), seed)
         fitted = modeling.fit_task_model(train, validation, task, model_name,
-                                         os.path.join(_model_dir(spark), task, model_name))
+                                         os.path.join(_model_dir(spark, source_dir), task, model_name))
         out = fitted.validation_scores if out is None else out.unionByName(fitted.validation_scores)
     return out
 
@@ -436,7 +439,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str, seed: int = ds.
     """Reload each task's saved model and score every row of the task data set."""
     out = None
     for task in (ds.EBILLING, ds.COMPLAINT_CHANNEL):
-        path = os.path.join(_model_dir(spark), task, model_name)
+        path = os.path.join(_model_dir(spark, source_dir), task, model_name)
         dataset = _task_dataset(spark, source_dir, task, seed).checkpoint()
         if not os.path.exists(os.path.join(path, "metadata")):
             train, validation = modeling.split_sides(dataset, seed)
@@ -448,7 +451,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str, seed: int = ds.
 
 def _experiment(spark: SparkSession, source_dir: str, task: str, seed: int) -> DataFrame:
     dataset = _task_dataset(spark, source_dir, task, seed)
-    table, scores = modeling.run_experiment(spark, dataset, task, seed, _model_dir(spark))
+    table, scores = modeling.run_experiment(spark, dataset, task, seed, _model_dir(spark, source_dir))
     root = tables.table_root(spark)
     tables.replace_table(scores, os.path.join(root, f"validation_scores_{task}"))
     stored = tables.replace_table(table, os.path.join(root, f"model_comparison_{task}"))

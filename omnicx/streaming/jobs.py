@@ -31,10 +31,14 @@ from omnicx.spec import DEFAULT_SPEC, FeatureSpec
 from omnicx.streaming import merge
 
 
+# Version of the on-disk layout of stream state and result tables.
+LAYOUT_VERSION = 2
+
+
 def stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     """Folder of one streaming job over one source folder: checkpoint and result tables."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark), "streams", f"{job}-{tag}")
+    return os.path.join(work_dir(spark), "streams", f"v{LAYOUT_VERSION}", f"{job}-{tag}")
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
