@@ -39,10 +39,6 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
-def _pair_cols(df: DataFrame) -> list[str]:
-    return list(SPEC.keys)
-
-
 # --- customers and contracts -------------------------------------------------
 
 def customer_dates_and_age(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,7 +296,7 @@ def source_key_integrity(spark: SparkSession, source_dir: str, quarantine_path:
     for name, (df, keys) in flagged.items():
         q = quality.quarantine_rows(name, df, keys)
         quarantine = q if quarantine is None else quarantine.unionByName(q)
-    tables.replace_table(quarantine, quarantine_path or tables.table_path(spark, "quarantine"))
+    tables.replace_table(quarantine, quarantine_path or tables.table_path(spark, f"quarantine-{uuid.uuid4().hex}"))
     summary = None
     for name, (df, _) in flagged.items():
         s = quality.integrity_summary(name, df)
@@ -385,9 +381,9 @@ def _task_dataset(spark: SparkSession, source_dir: str, task: str, seed: int) ->
 
 
 def _model_dir(spark: SparkSession, source_dir: str) -> str:
-    """Saved models of the data sets built from one source folder."""
+    """A fresh folder for the models fitted in this call on data from one source folder."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(tables.work_dir(spark), "models", tag)
+    return os.path.join(tables.work_dir(spark), "models", tag, uuid.uuid4().hex)
 
 
 def prepare_model_features(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
@@ -436,14 +432,14 @@ def fit_linear_svm(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_
 
 def score_with_saved_model(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED,
                            model_name: str = "logistic_regression") -> DataFrame:
-    """Reload each task's saved model and score every row of the task data set."""
+    """Fit and save each task's model, reload it, and score every row of the task data set."""
     out = None
+    models = _model_dir(spark, source_dir)
     for task in (ds.EBILLING, ds.COMPLAINT_CHANNEL):
-        path = os.path.join(_model_dir(spark, source_dir), task, model_name)
+        path = os.path.join(models, task, model_name)
         dataset = _task_dataset(spark, source_dir, task, seed).checkpoint()
-        if not os.path.exists(os.path.join(path, "metadata")):
-            train, validation = modeling.split_sides(dataset, seed)
-            modeling.fit_task_model(train, validation, task, model_name, path)
+        train, validation = modeling.split_sides(dataset, seed)
+        modeling.fit_task_model(train, validation, task, model_name, path)
         scored = modeling.score(modeling.load_model(path), dataset, task, model_name)
         out = scored if out is None else out.unionByName(scored)
     return out
@@ -452,7 +448,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str, seed: int = ds.
 def _experiment(spark: SparkSession, source_dir: str, task: str, seed: int) -> DataFrame:
     dataset = _task_dataset(spark, source_dir, task, seed)
     table, scores = modeling.run_experiment(spark, dataset, task, seed, _model_dir(spark, source_dir))
-    root = tables.table_root(spark)
+    root = os.path.join(tables.table_root(spark), "experiments", uuid.uuid4().hex)
     tables.replace_table(scores, os.path.join(root, f"validation_scores_{task}"))
     stored = tables.replace_table(table, os.path.join(root, f"model_comparison_{task}"))
     return stored.select("modelo", "accuracy", "error", "recall", "fpr", "precision", "specificity", "f1", "auc",
@@ -485,7 +481,8 @@ def audit_log_of_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _export_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(tables.table_root(spark), "exports", name)
+    """A fresh export folder for this call; earlier exports are left as they are."""
+    return os.path.join(tables.table_root(spark), "exports", f"{name}-{uuid.uuid4().hex}")
 
 
 EXPORT_ACTION_COLUMNS = [c for c in act.ACTION_COLUMNS if c != "des_comentario"] + list(SPEC.keys)

@@ -1,9 +1,12 @@
 """The daily full rebuild of every derived table and both exports.
 
-Each step replaces its table in full, and the next steps read the stored
-table rather than recomputing its lineage, so a rerun with unchanged sources
-reproduces the same tables and a run stopped midway can simply be restarted.
-Every step is preceded by an audit-log row; the log itself is append-only.
+Each run writes a complete new set of tables into its own folder and, once
+every table exists, records itself as completed; readers take the latest
+completed run. Nothing from earlier runs is removed or altered, so a rerun
+with unchanged sources reproduces the same tables and a run stopped midway
+is simply started again. Within a run each step's table is written once
+and the next steps read the stored table rather than recomputing its
+lineage. Every step is preceded by an audit-log row; the log is append-only.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from omnicx.operators import actions as act
 from omnicx.operators import facts, web
 from omnicx.operators.sampling import cap_by_hash, uniform_hash
 from omnicx.plans import feature_tables as ft
-from omnicx.sources import delimited, tables
+from omnicx.sources import delimited, fs, tables
 from omnicx.sources.loader import Sources
 from omnicx.sources.schemas import FEATURE_SOURCES
 from omnicx.spec import DEFAULT_SPEC, FeatureSpec
@@ -43,19 +46,24 @@ def export_table(df: DataFrame, path: str, cap: int, sep: str = "|") -> DataFram
     return delimited.read_delimited_text(df.sparkSession, path, df.columns, sep)
 
 
+COMPLETED_RUNS = "completed_runs"
+
+
 @dataclass
 class RunContext:
+    """One rebuild: its tables go to `<root>/runs/<run_id>/`, its log rows to the shared log."""
+
     spark: SparkSession
     root: str
     run_id: str
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return os.path.join(self.root, "runs", self.run_id, name)
 
     def log_step(self, step: str) -> None:
         row = self.spark.range(1).select(
             F.current_timestamp().alias("fecha"), F.lit(step).alias("operacion"), F.lit(self.run_id).alias("ejecucion"))
-        tables.append_rows(row.coalesce(1), self.path(AUDIT_TABLE))
+        tables.append_rows(row.coalesce(1), os.path.join(self.root, AUDIT_TABLE))
 
 
 def audit_rows(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -65,6 +73,15 @@ def audit_rows(spark: SparkSession, root: str, run_id: str | None = None) -> Dat
     return rows if run_id is None else rows.where(F.col("ejecucion") == run_id)
 
 
+def latest_run_folder(spark: SparkSession, root: str) -> str | None:
+    """Folder of the tables of the most recent completed rebuild under `root`."""
+    path = os.path.join(root, COMPLETED_RUNS)
+    if not fs.exists(spark, path):
+        return None
+    last = spark.read.parquet(path).orderBy(F.col("fecha").desc()).select("ejecucion").first()
+    return os.path.join(root, "runs", last[0]) if last else None
+
+
 def check_sources(src: Sources) -> None:
     """Fail before any write when a source table or declared column is missing."""
     for name in FEATURE_SOURCES:
@@ -117,5 +134,7 @@ def build_all_feature_tables(spark: SparkSession, source_dir: str, root: str | N
     exported = export_table(ft.customer_export_rows(customer, spec), ctx.path("export_customer_table"), spec.export_cap)
     counts["export_customer_table"] = exported.count()
     ctx.log_step("end")
+    done = spark.range(1).select(F.lit(ctx.run_id).alias("ejecucion"), F.current_timestamp().alias("fecha"))
+    tables.append_rows(done.coalesce(1), os.path.join(root, COMPLETED_RUNS))
     summary = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "tabla string, filas bigint")
     return summary, ctx.run_id

@@ -9,12 +9,13 @@ replayed batch a no-op, which is what exactly-once recovery needs.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omnicx.sources import fs
+
 BUCKET = "_bucket"
 
 
@@ -22,8 +23,8 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def table_exists(path: str) -> bool:
-    return os.path.exists(path) and any(n.startswith(BUCKET) for n in os.listdir(path))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return any(n.startswith(BUCKET) for n in fs.list_names(spark, path))
 
 
 def _key_frame(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,7 +55,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     touched = [r[0] for r in ups.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    if table_exists(path):
+    if table_exists(spark, path):
         current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         kept = current.join(_key_frame(ups, keys), _match(keys), "left_anti")
         merged = kept.select(*ups.columns).unionByName(ups).checkpoint()
@@ -70,7 +71,7 @@ def rows_for_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequ
 
     `keys` must be the columns the table is bucketed by.
     """
-    if not table_exists(path):
+    if not table_exists(spark, path):
         return None
     touched = [r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
@@ -80,7 +81,7 @@ def rows_for_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequ
 def delete_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequence[str], buckets: int = 64) -> None:
     """Remove the rows of `path` whose key appears in `keys_df`, rewriting only their buckets."""
     touched = [r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
-    if not touched or not table_exists(path):
+    if not touched or not table_exists(spark, path):
         return
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     kept = current.join(_key_frame(keys_df, keys), _match(keys), "left_anti").checkpoint()

@@ -58,6 +58,7 @@ def test_rebuild_is_logged_and_repeatable(spark, sf0001):
     one = [r for r in pipeline.audit_rows(spark, root, run2).orderBy("fecha").collect()]
     assert one[0].operacion == "start" and one[-1].operacion == "end"
     assert len({r.operacion for r in one}) == len(one)
+    assert pipeline.latest_run_folder(spark, root).endswith(run2)
 
 
 def _split_source(spark, src_dir, name, target):

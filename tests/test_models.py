@@ -44,7 +44,7 @@ def test_saved_model_scores_like_the_fit(spark, task_rows, model_name):
     for r in again.collect():
         p, s = first[r.cod_contrato]
         assert r.prediction == p and r.score == pytest.approx(s, rel=1e-9, abs=1e-12)
-    assert os.path.exists(os.path.join(path, "params.json"))
+    assert f'"model": "{model_name}"' in spark.read.text(os.path.join(path, "params")).first()[0]
     unseen = validation.limit(3).withColumn("tip_cliente", F.lit("x")).withColumn("tip_tarifa_boe", F.lit("NEW"))
     assert modeling.score(modeling.load_model(path), unseen, ds.EBILLING, model_name).count() == 3
     labels = [r.label for r in fitted.validation_scores.collect()]
