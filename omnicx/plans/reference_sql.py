@@ -8,7 +8,8 @@ results in the test suite.
 from __future__ import annotations
 
 from omnicx.operators.actions import ACTION_COLUMNS
-from omnicx.operators.customers import BASE_COLUMNS, BASE_DERIVED_COLUMNS
+from omnicx.operators.customers import BASE_COLUMNS, BASE_DERIVED_COLUMNS, BASE_STRING_COLUMNS
+from omnicx.operators.features import NUMERIC_FEATURES
 from omnicx.spec import (
     CHANNEL_COLUMN_ORDER,
     CONTACT_FLAGS,
@@ -267,3 +268,53 @@ FEATURE_TABLE_ORACLES.update({
     "ebilling_by_web_visit": EBILLING_BY_WEB_VISIT_SQL,
     "complaint_channel_by_month": COMPLAINT_CHANNEL_BY_MONTH_SQL,
 })
+
+# --- model inputs ----------------------------------------------------------------
+
+
+DATE_FEATURES = ["fec_alta_cliente", "fec_baja_cliente", "fec_nac_cte", "fec_verificacion"] + [
+    c for n, _ in WEB_TOPICS for c in (f"prim_{n}", f"ult_{n}")]
+
+_FILLED_CTE = "filled AS (SELECT cod_cliente, cod_contrato, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'NULO' ELSE {c} END AS {c}" for c in BASE_STRING_COLUMNS
+) + " FROM base)"
+
+FILL_MISSING_CATEGORIES_SQL = f"""WITH {BASE_CTE}, {_FILLED_CTE}
+SELECT * FROM filled"""
+
+MISSING_INDICATORS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT cod_cliente, cod_contrato, {", ".join(f"CAST({c} IS NULL AS INTEGER) AS {c}_nulo" for c in NUMERIC_FEATURES)}
+FROM enriched"""
+
+DATES_TO_INT_SQL = f"""WITH {ENRICHED_CTE}
+SELECT cod_cliente, cod_contrato, {", ".join(
+    f"CAST(year({c}) * 10000 + month({c}) * 100 + day({c}) AS INTEGER) AS {c}" for c in DATE_FEATURES)}
+FROM enriched"""
+
+_INDEX_CTES = ",\n".join(
+    f"ix_{i} AS (SELECT {c} AS v, CAST(row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS DOUBLE) AS idx, "
+    f"count(*) OVER () AS k FROM filled GROUP BY {c})"
+    for i, c in enumerate(BASE_STRING_COLUMNS))
+_INDEX_JOINS = "\n".join(f"JOIN ix_{i} ON ix_{i}.v = f.{c}" for i, c in enumerate(BASE_STRING_COLUMNS))
+
+INDEX_CATEGORIES_SQL = f"""WITH {BASE_CTE}, {_FILLED_CTE},
+{_INDEX_CTES}
+SELECT f.cod_cliente, f.cod_contrato, {", ".join(f"ix_{i}.idx AS {c}_idx" for i, c in enumerate(BASE_STRING_COLUMNS))}
+FROM filled f
+{_INDEX_JOINS}"""
+
+ONE_HOT_ENCODE_SQL = f"""WITH {BASE_CTE}, {_FILLED_CTE},
+{_INDEX_CTES}
+SELECT f.cod_cliente, f.cod_contrato, {", ".join(
+    f"list_transform(range(ix_{i}.k + 1), lambda j: CASE WHEN j = ix_{i}.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS {c}_vec"
+    for i, c in enumerate(BASE_STRING_COLUMNS))}
+FROM filled f
+{_INDEX_JOINS}"""
+
+FEATURE_TABLE_ORACLES.update({
+    "fill_missing_categories": FILL_MISSING_CATEGORIES_SQL,
+    "missing_indicators": MISSING_INDICATORS_SQL,
+    "dates_to_int": DATES_TO_INT_SQL,
+    "index_categories": INDEX_CATEGORIES_SQL,
+    "one_hot_encode": ONE_HOT_ENCODE_SQL,
+})
