@@ -82,3 +82,19 @@ def daily_sessions_from_web(events: DataFrame, spec: FeatureSpec = DEFAULT_SPEC)
             .agg(F.count_distinct("session_id").alias("sesiones"))
             .select(ck, kk, F.year("dia").alias("year"), F.month("dia").alias("month"),
                     F.dayofmonth("dia").alias("day"), "sesiones"))
+
+
+def topic_features_from_activity(activity: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """The wide per-pair topic features from an already computed long topic table.
+
+    Gives the same result as `topic_features` on the raw log, so a pipeline
+    that has stored the long table never scans the page-hit log twice.
+    """
+    ck, kk = spec.web_keys
+    aggs = []
+    for name, _ in spec.topics:
+        hit = F.col("tema") == F.lit(name)
+        aggs += [F.max(F.when(hit, F.col("sesiones"))).alias(name),
+                 epoch_ms_to_date(F.max(F.when(hit, F.col("min_evento")))).alias(f"prim_{name}"),
+                 epoch_ms_to_date(F.max(F.when(hit, F.col("max_evento")))).alias(f"ult_{name}")]
+    return activity.groupBy(ck, kk).agg(*aggs)

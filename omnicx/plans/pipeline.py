@@ -114,9 +114,9 @@ def build_all_feature_tables(spark: SparkSession, source_dir: str, root: str | N
     base = step("customer_base", lambda: ft.customer_base(src, spec))
     inv = step("invoice_means", lambda: facts.invoice_mean(src.invoices, spec.keys))
     clm = step("claim_counts", lambda: facts.claim_count(src.claims, spec.keys))
-    step("web_topic_activity", lambda: web.topic_activity(src.web_events, spec))
+    activity = step("web_topic_activity", lambda: web.topic_activity(src.web_events, spec))
     ses = step("session_sums", lambda: web.session_sums(src.daily_sessions, spec))
-    topics = web.topic_features(src.web_events, spec)
+    topics = web.topic_features_from_activity(activity, spec)
     enriched = step("customer_enriched", lambda: ft.enrich(
         base, [inv, clm, ses.withColumnRenamed(wc, ck).withColumnRenamed(wk, kk),
                topics.withColumnRenamed(wc, ck).withColumnRenamed(wk, kk)], spec

@@ -157,3 +157,12 @@ def test_latest_version_prefers_modification_then_load(spark):
     ])
     got = {r.cod_accion_cliente: r.tip_cer_accion for r in act.latest_action_versions(acts).collect()}
     assert got == {1: "B", 2: "C"}
+
+
+def test_wide_topics_from_long_table_equal_direct(spark, sf001):
+    from omnicx.sources.loader import read_source
+    events = read_source(spark, sf001, "web_events")
+    direct = sorted((tuple(r) for r in web.topic_features(events).collect()), key=repr)
+    via_long = web.topic_features_from_activity(web.topic_activity(events))
+    got = sorted((tuple(r) for r in via_long.select(*web.topic_features(events).columns).collect()), key=repr)
+    assert got == direct

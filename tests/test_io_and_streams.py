@@ -58,7 +58,14 @@ def test_rebuild_is_logged_and_repeatable(spark, sf0001):
     one = [r for r in pipeline.audit_rows(spark, root, run2).orderBy("fecha").collect()]
     assert one[0].operacion == "start" and one[-1].operacion == "end"
     assert len({r.operacion for r in one}) == len(one)
-    assert pipeline.latest_run_folder(spark, root).endswith(run2)
+    latest = pipeline.latest_run_folder(spark, root)
+    assert latest.endswith(run2)
+    stored_enriched = spark.read.parquet(os.path.join(latest, "customer_enriched"))
+    lazy = jobs.build_customer_enriched(spark, sf0001)
+    assert _sorted(stored_enriched.select(*lazy.columns)) == _sorted(lazy)
+    stored_table = spark.read.parquet(os.path.join(latest, "customer_table"))
+    lazy = jobs.build_customer_table(spark, sf0001)
+    assert _sorted(stored_table.select(*lazy.columns)) == _sorted(lazy)
 
 
 def _split_source(spark, src_dir, name, target):
