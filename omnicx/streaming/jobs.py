@@ -32,7 +32,7 @@ from omnicx.streaming import merge
 
 
 # Version of the on-disk layout of stream state and result tables.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -174,11 +174,16 @@ def action_channel_counts(spark: SparkSession, source_dir: str, spec: FeatureSpe
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows = act.customer_actions(batch, interactions, spec).unionByName(
             act.contract_actions(batch, interactions, spec)).distinct()
-        merge.upsert(spark, distinct_rows, new_rows.withColumn("_row", row_digest(row_keys)), ["_row"])
+        # Stored rows are bucketed by their entity key, so the rows reaching a
+        # touched customer or contract are found by reading only its buckets.
+        merge.upsert(spark, distinct_rows, new_rows.withColumn("_row", row_digest(row_keys)), ["_row"],
+                     bucket_keys=["cod_clave_entidad"])
         reached = act.attach_actions(new_rows.where(F.col("cod_entidad") == spec.customer_entity),
                                      new_rows.where(F.col("cod_entidad") == spec.contract_entity), pairs, spec)
-        touched_pairs = reached.select(*spec.keys).distinct()
-        stored = merge.read_table(spark, distinct_rows).drop("_row")
+        touched_pairs = reached.select(*spec.keys).distinct().checkpoint()
+        entity_keys = (touched_pairs.select(F.col(spec.keys[0]).cast("string").alias("cod_clave_entidad"))
+                       .unionByName(touched_pairs.select(F.col(spec.keys[1]).cast("string").alias("cod_clave_entidad"))))
+        stored = merge.rows_for_keys(spark, distinct_rows, entity_keys, ["cod_clave_entidad"]).drop("_row")
         recount = act.action_channel_counts(act.attach_actions(
             stored.where(F.col("cod_entidad") == spec.customer_entity),
             stored.where(F.col("cod_entidad") == spec.contract_entity), touched_pairs, spec), spec)
