@@ -36,8 +36,11 @@ def cap_by_hash(df: DataFrame, u: str, cap: int) -> DataFrame:
         return df
     q = cap / n
     t = df.agg(F.percentile_approx(u, q, 100_000)).first()[0]
-    while t is not None and df.where(F.col(u) < t).count() > cap:
-        q *= 0.999
+    while t is not None:
+        kept = df.where(F.col(u) < t).count()
+        if kept <= cap:
+            break
+        q *= 0.999 * cap / kept
         t = df.agg(F.percentile_approx(u, q, 100_000)).first()[0]
     return df.where(F.col(u) < F.lit(t))
 

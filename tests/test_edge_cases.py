@@ -37,6 +37,7 @@ def test_dates_sentinel_and_age(spark):
 
 
 def test_presence_flags_and_trim(spark):
+    # Contact values are made up for the test.
     df = _customers(spark, [
         {"cod_cliente": 1, "dir_email": None, "dir_email_2": "", "num_telefono": "a", "tip_sexo": "  M\t ",
          "cod_pais": "   "},

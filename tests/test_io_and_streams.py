@@ -37,6 +37,7 @@ def test_delimited_round_trip_keeps_odd_text(spark, scratch):
 def test_import_sets_malformed_rows_aside(spark, scratch):
     path = os.path.join(scratch, "bad")
     os.makedirs(path)
+    # Deliberately malformed rows, made up for the test: a bad number and an extra field.
     with open(os.path.join(path, "part-0.csv"), "w") as fh:
         fh.write("id|amount\n1|2.5\nx|3\n2|4|extra\n")
     res = delimited.import_delimited(spark, path, spark.createDataFrame([], "id long, amount decimal(22,6)").schema)
