@@ -562,3 +562,9 @@ def incremental_customer_table_refresh(spark: SparkSession, source_dir: str) ->
     incremental.full_build(spark, incremental.sources_before(spark, source_dir, cutoff), path, SPEC)
     refreshed = incremental.refresh(spark, source_dir, path, cutoff, SPEC)
     return refreshed.select(*SPEC.keys, *act.channel_column_names(SPEC))
+
+
+def complaint_rate_by_tariff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complaint actions per 1,000 contracts and contracts with any complaint, per tariff and customer segment."""
+    src = _src(spark, source_dir)
+    return reports.complaint_rate_by_segment(ft.customer_base(src, SPEC), ft.action_links(src, SPEC), SPEC)

@@ -318,3 +318,15 @@ FEATURE_TABLE_ORACLES.update({
     "index_categories": INDEX_CATEGORIES_SQL,
     "one_hot_encode": ONE_HOT_ENCODE_SQL,
 })
+
+COMPLAINT_RATE_BY_TARIFF_SQL = f"""WITH {BASE_CTE}, {ACTIONS_CTE}, {ACTION_TABLE_CTE},
+q AS (SELECT cod_cliente, cod_contrato, count(*) AS n FROM action_table
+      WHERE tipo = 'QuejasReclamaciones' GROUP BY cod_cliente, cod_contrato),
+j AS (SELECT b.tip_tarifa_boe, b.cod_segmento_1, coalesce(q.n, 0) AS n
+      FROM base b LEFT JOIN q ON q.cod_cliente = b.cod_cliente AND q.cod_contrato = b.cod_contrato)
+SELECT tip_tarifa_boe, cod_segmento_1, CAST(count(*) AS BIGINT) AS contratos, CAST(sum(n) AS BIGINT) AS quejas,
+       CAST(count(*) FILTER (WHERE n > 0) AS BIGINT) AS contratos_con_queja,
+       CAST(sum(n) AS DOUBLE) * 1000.0 / count(*) AS quejas_por_mil
+FROM j GROUP BY tip_tarifa_boe, cod_segmento_1"""
+
+FEATURE_TABLE_ORACLES["complaint_rate_by_tariff"] = COMPLAINT_RATE_BY_TARIFF_SQL
