@@ -23,7 +23,6 @@ from omnicx.spec import (
     CONTRACT_PASSTHROUGH,
     CONTRACT_TRIMMED,
     CUSTOMER_DATES,
-    CUSTOMER_PASSTHROUGH,
     CUSTOMER_TRIMMED,
     DEFAULT_SPEC,
     SENTINEL_TO_NULL,
