@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +23,20 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and derived tables.
+    """The shared folder for checkpoints and derived tables, as `spark.checkpoint.dir` names it.
 
-    Read from `spark.checkpoint.dir`. Only when the session has none (local
-    runs and tests) is a fresh private folder created and registered.
+    A session that runs on this machine alone may leave it unset and gets a
+    new private folder. On a cluster that would scatter the files over the
+    executors' disks, so there it is an error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="omnicx-work-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current
 
 

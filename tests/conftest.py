@@ -17,9 +17,7 @@ def data_root() -> str:
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="omnicx-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="omnicx-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="omnicx-test-"))
     yield session
     session.stop()
 
