@@ -1,19 +1,21 @@
 """Near-duplicate documents by an inverted join of MinHash signature coordinates.
 
 Documents with equal shingle sets are first folded into one. Each remaining
-document is posted under every (coordinate, value) pair of its signature. A
-posting list is never expanded into pairs: its smallest set is the head, and
-the others are compared with the head alone. That finds every link whose
-shared shingles lie in the head, because a head no larger than the two linked
-sets is then at least as close to both of them. Any other link shares a
-shingle that the head lacks, so documents of a list with unlinked members are
-posted again under the first of those shingles (a prefix long enough for the
-threshold), and the same step runs on the smaller lists until none is left.
-
-Lists that only a frequent passage makes long are skipped: a document leaves
-out its `SKIPPED` longest lists. Linked documents agree in at least
-2 * SKIPPED + 1 of the coordinates but for about one link in a million at a
-similarity of 0.8, one in ten million at 0.85, fewer above.
+document is posted under every (coordinate, value) pair of its signature. Two
+linked documents share at least `MATCHES` lists, but for about one link in a
+million at a similarity of 0.8 and fewer above. So a document leaves out its
+`MATCHES - 1` longest lists (those of frequent passages): both still meet in
+the shortest list they share.
+
+A list is never expanded into pairs. Its members are compared with one head,
+the document whose lists are longest in all: the most typical of them. Two
+members that are linked with each other but not both with the head share
+shingles that the head lacks, and the overlap with the head tells how many at
+least. They are posted again under those shingles, again without the longest
+lists, and compared with the heads of the new lists. In a large group of copies
+nearly all links run over a head. After `HEAD_ROUNDS` rounds, the few members
+not connected yet meet the others of their lists one by one; by then they share
+only lists of rare shingles.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from pyspark.sql import functions as F
 
 from omnicx.llm.frames import connected_components, id_and_text, map_texts, stored
 
-COORDINATES = 16
-SKIPPED = 2
+COORDINATES = 24
+MATCHES = 9
+HEAD_ROUNDS = 3
 CACHED_WORDS = 500_000
 
 _RNG = np.random.default_rng(20190401)
@@ -97,44 +100,79 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(docs, "doc_id long, n_shingles long, digest binary, signature array<long>, grams array<int>", rows)
 
 
+def short_lists(postings: DataFrame) -> DataFrame:
+    """`postings` (family, key, id, weight, component, need) without each document's longest lists, and their heads.
+
+    `need` is how many lists a document shares with any other it may be linked
+    with. Lists whose members are connected already are left out.
+    """
+    lists = postings.groupBy("key").agg(
+        F.max(F.struct("weight", "id")).alias("top"), F.count("*").alias("size"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low < high").select("key", F.col("top.id").alias("head"), "size")
+    longest_first = Window.partitionBy("family", "id").orderBy(F.desc("size"), "key")
+    return postings.join(lists, "key").withColumn("rank", F.row_number().over(longest_first)).where("rank >= need")
+
+
+def head_pairs(postings: DataFrame) -> DataFrame:
+    """(family, head, id): every member of the short lists with the head of its list."""
+    return short_lists(postings).where("id <> head").select("family", "head", "id").distinct()
+
+
+def member_pairs(postings: DataFrame) -> DataFrame:
+    """(family, head, id): members of the same short list that aren't connected yet."""
+    lists = stored(short_lists(postings).select("key", "id", "component"), "lists")
+    other = lists.select("key", F.col("id").alias("head"), F.col("component").alias("other"))
+    return (lists.join(other, "key").where("component < other").select(F.lit(0).cast("long").alias("family"), "head", "id").distinct())
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(family, head, id, n) pairs with `linked`, and `rest`: the prefix of the shingles that the head lacks."""
+    """The pairs with sizes, `shared` shingles, whether they are `linked`, and the `rest` that the head lacks."""
     head = sets.select(F.col("id").alias("head"), F.col("n").alias("head_n"), F.col("grams").alias("head_grams"))
-    both = (pairs.join(sets.select("id", "grams"), "id").join(head, "head")
-            .withColumn("shared", F.size(F.array_intersect("grams", "head_grams"))))
-    longest = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
-    return both.select(
-        "family", "head", "id", "n",
-        (F.col("shared") * 100 >= (F.col("n") + F.col("head_n") - F.col("shared")) * percent).alias("linked"),
-        F.slice(F.array_except("grams", "head_grams"), F.lit(1), longest).alias("rest"))
+    both = (pairs.join(sets, "id").join(head, "head").withColumn("shared", F.size(F.array_intersect("grams", "head_grams"))))
+    linked = F.col("shared") * 100 >= (F.col("n") + F.col("head_n") - F.col("shared")) * percent
+    return both.select("family", "head", "id", "weight", "n", "head_n", "shared", linked.alias("linked"),
+                       F.array_except("grams", "head_grams").alias("rest"))
 
 
-def similar_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all documents of `sets` (id, n, grams) whose sets are `percent` % alike.
+def _next_postings(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Postings under shingles that the head lacks, for heads whose members aren't all connected yet.
 
-    `postings` (key, id, n) name the lists in which linked documents meet.
+    Unlinked members whose overlap would be enough for a set smaller than the
+    head are also posted in one list with the members smaller than the head.
+    """
+    compared = (compared.join(components.withColumnRenamed("node", "id"), "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    unsettled = (compared.groupBy("family", "head")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
+                 .where("low < high").select("family", "head", "least"))
+    needed = F.expr(f"({percent} * (n + least) + {99 + percent}) div {100 + percent} - shared")
+    members = (compared.join(unsettled, ["family", "head"]).withColumn("needed", needed)
+               .withColumn("small", F.expr("n < head_n or (not linked and needed < 1)"))
+               .withColumn("family", F.xxhash64("family", "head")))
+    columns = ["family", "id", "weight", "component"]
+    by_gram = (members.select(*columns, F.greatest("needed", F.lit(1)).alias("need"), F.explode("rest").alias("gram"))
+               .select(*columns, "need", F.xxhash64("family", "gram").alias("key")))
+    close = members.groupBy("family").agg(F.max(F.expr("not linked and needed < 1")).alias("close")).where("close").select("family")
+    by_size = members.where("small").join(close, "family").select(
+        F.xxhash64("family", F.lit("small")).alias("family"), "id", "weight", "component",
+        F.lit(1).cast("long").alias("need"), F.xxhash64("family", F.lit("small")).alias("key"))
+    return by_gram.union(by_size)
+
+
+def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents of `sets` (id, n, weight, grams) whose sets are `percent` % alike.
+
+    `pairs` (family, head, id) compares the members of the first posting lists with their heads.
     """
     found = None
-    while True:
-        lists = postings.groupBy("key").agg(
-            F.min(F.struct("n", "id")).alias("first"), F.count("*").alias("size"),
-            F.min("linked").alias("settled")).where("size > 1 and not settled")
-        pairs = postings.join(lists, "key").select("family", F.col("first.id").alias("head"), "id", "n", "size")
-        if found is None:
-            longest_first = Window.partitionBy("id").orderBy(F.desc("size"), "head")
-            pairs = pairs.withColumn("rank", F.row_number().over(longest_first)).where(f"rank > {SKIPPED}")
-        pairs = pairs.where("id <> head").select("family", "head", "id", "n").distinct()
+    for step in range(HEAD_ROUNDS + 1):
         compared = stored(_compared(pairs, sets, percent), "compared")
         links = compared.where("linked").select(F.col("id").alias("a"), F.col("head").alias("b"))
         found = links if found is None else found.union(links)
-        open_families = (compared.groupBy("family", "head").agg(F.min("linked").alias("settled"), F.count("*").alias("size"))
-                         .where("size > 1 and not settled").select("family", "head"))
-        members = compared.join(open_families, ["family", "head"])
-        if members.isEmpty():
+        if step == HEAD_ROUNDS or compared.isEmpty():
             return found
-        family = F.xxhash64("family", "head")
-        postings = (members.select(family.alias("family"), "id", "n", "linked", F.explode("rest").alias("gram"))
-                    .select(F.xxhash64("family", "gram").alias("key"), "family", "id", "n", "linked"))
+        postings = _next_postings(compared, connected_components(found), percent)
+        pairs = stored((head_pairs if step + 1 < HEAD_ROUNDS else member_pairs)(postings), "pairs")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -155,13 +193,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .withColumn("id", F.xxhash64("digest")).withColumnRenamed("n_shingles", "n"))
     classes = stored(usable.groupBy("id").agg(F.min(F.struct("doc_id", "n", "signature")).alias("r"))
                      .select("id", "r.*"), "classes")
-    postings = classes.select("id", "doc_id", "n", F.posexplode("signature").alias("i", "value")).select(
-        F.xxhash64("i", "value").alias("key"), F.lit(0).cast("long").alias("family"), "id", "doc_id", "n",
-        F.lit(False).alias("linked"))
-    met = postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
-    partnered = postings.join(met, "key").select("id", "doc_id").distinct()
-    sets = stored(usable.select("id", "doc_id", "n", "grams").join(partnered, ["id", "doc_id"]).drop("doc_id"), "sets")
-    links = similar_links(postings.drop("doc_id"), sets, percent)
+    postings = classes.select("id", F.posexplode("signature").alias("i", "value")).select(
+        "id", F.xxhash64("i", "value").alias("key"))
+    lists = postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    weights = (postings.join(lists, "key").groupBy("id").agg(F.sum("size").alias("weight"), F.count("*").alias("lists"))
+               .where(F.col("lists") >= MATCHES).select("id", "weight"))
+    partnered = stored(weights.join(classes, "id"), "partnered")
+    sets = stored(usable.select("id", "doc_id", "n", "grams").join(partnered.select("id", "doc_id", "weight"), ["id", "doc_id"])
+                  .drop("doc_id"), "sets")
+    pairs = stored(head_pairs(partnered.select("id", "weight", F.posexplode("signature").alias("i", "value")).select(
+        F.lit(0).cast("long").alias("family"), F.xxhash64("i", "value").alias("key"), "id", "weight",
+        F.col("id").alias("component"), F.lit(MATCHES).alias("need"))), "pairs")
+    links = similar_links(pairs, sets, percent)
     a, b = (classes.select(F.col("id").alias(c), F.col("doc_id").alias(f"doc_{c}")) for c in "ab")
     between = links.join(a, "a").join(b, "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
     copies = (usable.select("id", F.col("doc_id").alias("a"))
