@@ -88,11 +88,6 @@ def contact_presence_flags(customers: DataFrame) -> DataFrame:
     return customers.select("cod_cliente", *[presence_flag(src).alias(dst) for src, dst in CONTACT_FLAGS])
 
 
-def trim_columns(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:
-    """Strip leading and trailing spaces from `cols`, keeping column order."""
-    wanted = set(cols)
-    return df.select(*[strip_spaces(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
-
 
 def trim_customer_codes(customers: DataFrame) -> DataFrame:
     """Per customer row: the key and the 21 code columns without padding."""

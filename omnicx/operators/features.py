@@ -167,8 +167,3 @@ class FeaturePrep:
     @staticmethod
     def _is_float(df: DataFrame, c: str) -> bool:
         return isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
-
-
-def prepared_columns(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Apply a fitted preparation."""
-    return model.transform(df)

@@ -97,17 +97,15 @@ def approx_active_customers_by_month(events: DataFrame, rsd: float = 0.01) -> Da
 
 def complaint_rate_by_segment(base: DataFrame, action_rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                               category: str = "QuejasReclamaciones") -> DataFrame:
-    """Complaint actions per 1,000 contracts, and the share of contracts with any, per tariff and segment.
+    """Complaint actions per 1,000 contracts, and contracts with any, per tariff and segment.
 
-    Complaints are first counted per pair (one aggregation on the pair key),
-    then joined to the base, so the wide action rows never meet the base.
+    A customer's complaint reaches all of its contracts, but counts once per group.
     """
     ck, kk = spec.keys
-    per_pair = (action_rows.where(F.col("tipo") == F.lit(category))
-                .groupBy(ck, kk).agg(F.count(F.lit(1)).alias("_n")))
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    return (base.select(ck, kk, "tip_tarifa_boe", "cod_segmento_1").join(per_pair, [ck, kk], "left")
-            .groupBy("tip_tarifa_boe", "cod_segmento_1")
-            .agg(F.count(F.lit(1)).alias("contratos"), F.sum(n).alias("quejas"),
-                 F.count_if(n > 0).alias("contratos_con_queja"))
+    group = ["tip_tarifa_boe", "cod_segmento_1"]
+    complaints = action_rows.where(F.col("tipo") == F.lit(category)).select(ck, kk, "cod_accion_cliente").distinct()
+    pair = F.struct(ck, kk)
+    return (base.select(ck, kk, *group).join(complaints, [ck, kk], "left").groupBy(*group)
+            .agg(F.count_distinct(pair).alias("contratos"), F.count_distinct("cod_accion_cliente").alias("quejas"),
+                 F.count_distinct(F.when(F.col("cod_accion_cliente").isNotNull(), pair)).alias("contratos_con_queja"))
             .withColumn("quejas_por_mil", F.col("quejas") * F.lit(1000.0) / F.col("contratos")))

@@ -24,12 +24,12 @@ def uniform_hash(seed: int, cols: Sequence[Column | str]) -> Column:
 
 
 def cap_by_hash(df: DataFrame, u: str, cap: int) -> DataFrame:
-    """Keep at most `cap` rows: those with the lowest values of the uniform column `u`.
+    """Keep `cap` rows, or all if there are fewer: those with the lowest values of the uniform column `u`.
 
     Instead of a global limit, which funnels rows into one task, the cut is a
     threshold on `u` found from an approximate quantile and checked by
-    counting, so the rows kept stay spread over the cluster and are the same
-    on every run.
+    counting, so the rows kept stay spread over the cluster. The few rows
+    missing to `cap`, within the quantile's error, are then taken in order.
     """
     n = df.count()
     if n <= cap:
@@ -42,7 +42,8 @@ def cap_by_hash(df: DataFrame, u: str, cap: int) -> DataFrame:
             break
         q *= 0.999 * cap / kept
         t = df.agg(F.percentile_approx(u, q, 100_000)).first()[0]
-    return df.where(F.col(u) < F.lit(t))
+    below, rest = df.where(F.col(u) < F.lit(t)), df.where(F.col(u) >= F.lit(t))
+    return below.union(rest.orderBy(u).limit(cap - kept)) if kept < cap else below
 
 
 def sample_rows(df: DataFrame, keys: Sequence[str], fraction: float, seed: int,

@@ -1,4 +1,4 @@
-"""Writing derived tables: full replacement, appends and the audit log.
+"""Writing derived tables: full replacement and appends.
 
 Derived tables are Parquet folders under a table root. On a cluster the root
 is a shared file system path; when the caller gives none, it is the folder
@@ -7,13 +7,11 @@ named by `spark.checkpoint.dir`, which the cluster shares with every executor.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AUDIT_SCHEMA = T.StructType([
@@ -65,20 +63,3 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to the Parquet table at `path`, creating it if absent."""
     df.write.mode("append").format("parquet").save(path)
-
-
-def audit_log(spark: SparkSession, path: str, step: str, at: dt.datetime | None = None) -> None:
-    """Append one (time, step) row to the append-only audit log at `path`."""
-    when = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    row = spark.range(1).select(when.alias("fecha"), F.lit(step).alias("operacion"))
-    append_rows(row.coalesce(1), path)
-
-
-def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(AUDIT_SCHEMA).parquet(path)
-
-
-def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
-    """Name a result as a temporary view, optionally querying it in SQL."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query) if query else df

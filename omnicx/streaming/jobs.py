@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from omnicx.functions import epoch_ms_to_date
 from omnicx.operators import actions as act
 from omnicx.operators.web import topic_hits
+from omnicx.sources.fs import is_folder
 from omnicx.sources.loader import Sources, source_path
 from omnicx.sources.schemas import SOURCE_SCHEMAS
 from omnicx.sources.tables import work_dir
@@ -49,7 +50,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigg
     """
     path = source_path(source_dir, name)
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -63,7 +64,9 @@ def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int]
     stateful micro-batch plan must not be executed more than once.
     """
     def once(batch: DataFrame, batch_id: int) -> None:
-        handle(batch.checkpoint(), batch_id)
+        rows = batch.checkpoint()
+        if not rows.isEmpty():
+            handle(rows, batch_id)
 
     q = (stream.writeStream.outputMode(output_mode).foreachBatch(once)
          .option("checkpointLocation", os.path.join(folder, "checkpoint"))
@@ -174,6 +177,8 @@ def action_channel_counts(spark: SparkSession, source_dir: str, spec: FeatureSpe
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows = act.customer_actions(batch, interactions, spec).unionByName(
             act.contract_actions(batch, interactions, spec)).distinct()
+        if new_rows.isEmpty():
+            return
         # Stored rows are bucketed by their entity key, so the rows reaching a
         # touched customer or contract are found by reading only its buckets.
         merge.upsert(spark, distinct_rows, new_rows.withColumn("_row", row_digest(row_keys)), ["_row"],

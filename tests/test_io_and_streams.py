@@ -20,18 +20,19 @@ def test_delimited_round_trip_keeps_odd_text(spark, scratch):
     # Made-up values chosen to stress the text format: NULL, empty, padding, delimiter, quotes, line breaks.
     rows = [(1, None, Decimal("1.500000"), dt.date(2019, 1, 2)), (2, "", Decimal("-0.000001"), None),
             (3, "  padded  ", None, dt.date(1969, 12, 31)), (4, 'pipe|and "quote"', Decimal("12345678.9"), None),
-            (5, "line\nbreak\r\nend", Decimal("0"), None), (6, "\\N", Decimal("2"), None)]
+            (5, "line\nbreak\r\nend", Decimal("0"), None), (6, "\\N", Decimal("2"), None),
+            (7, "\\\\N", None, None)]
     df = spark.createDataFrame(rows, "id long, txt string, amount decimal(22,6), d date")
     path = os.path.join(scratch, "export")
     delimited.export_delimited(df, path)
     back = delimited.import_delimited(spark, path, df.schema)
     assert back.rejected_count() == 0
-    assert _sorted(back.rows.where("id <> 6")) == _sorted(df.where("id <> 6"))
+    assert _sorted(back.rows) == _sorted(df)
     got = {r.id: r for r in back.rows.collect()}
     assert got[1].txt is None and got[2].txt == "" and got[3].txt == "  padded  "
     assert got[4].txt == 'pipe|and "quote"' and got[5].txt == "line\nbreak\r\nend"
     assert got[2].amount == Decimal("-0.000001") and got[3].d == dt.date(1969, 12, 31)
-    assert len(got) == 6
+    assert len(got) == 7
 
 
 def test_import_sets_malformed_rows_aside(spark, scratch):
@@ -101,3 +102,14 @@ def test_streams_equal_batch_after_several_loads_and_restart(spark, sf0001):
     latest = _sorted(jobs.latest_action_versions(spark, target).select(
         "cod_accion_cliente", "feh_fecha_modif", "fec_carga", "tip_cer_accion"))
     assert _sorted(streams.action_upserts(spark, target)) == latest
+
+
+def test_stream_reads_a_folder_by_uri_and_survives_a_first_file_without_hits(spark, sf0001, scratch):
+    events = spark.read.parquet(os.path.join(sf0001, "web_events.parquet"))
+    folder = os.path.join(scratch, "web_events.parquet")
+    events.limit(0).coalesce(1).write.parquet(folder)
+    # Made-up hit on a page without a topic: the first file has nothing to count.
+    events.limit(5).withColumn("url", F.lit("https://example.com/none")).coalesce(1).write.mode("append").parquet(folder)
+    events.coalesce(1).write.mode("append").parquet(folder)
+    got = streams.web_topic_activity(spark, "file://" + scratch)
+    assert _sorted(got) == _sorted(streams.web_topic_activity(spark, sf0001))

@@ -21,8 +21,7 @@ def test_sample_is_repeatable_across_partitionings(spark):
 def test_cap_keeps_at_most_cap_rows(spark):
     df = spark.range(5000).select(F.col("id").alias("a"))
     capped = sampling.sample_rows(df, ["a"], 0.9, seed=1, cap=1000)
-    n = capped.count()
-    assert 900 <= n <= 1000
+    assert capped.count() == 1000
     assert _keys(capped) == _keys(sampling.sample_rows(df.repartition(5), ["a"], 0.9, seed=1, cap=1000))
 
 

@@ -59,3 +59,13 @@ def test_invoice_quantiles_rank_within_one_percent(spark, sf001):
             lo = sum(1 for a in amounts if a < value)
             hi = sum(1 for a in amounts if a <= value)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_a_complaint_counts_once_per_group(spark):
+    # Made-up pairs: one customer with two contracts of one tariff, reached by the same complaint.
+    base = spark.createDataFrame([(1, 10, "T1", "S"), (1, 11, "T1", "S"), (2, 20, "T1", "S")],
+                                 "cod_cliente long, cod_contrato long, tip_tarifa_boe string, cod_segmento_1 string")
+    actions = spark.createDataFrame([(1, 10, 7, "QuejasReclamaciones"), (1, 11, 7, "QuejasReclamaciones")],
+                                    "cod_cliente long, cod_contrato long, cod_accion_cliente long, tipo string")
+    row = reports.complaint_rate_by_segment(base, actions).first()
+    assert (row.contratos, row.quejas, row.contratos_con_queja) == (3, 1, 2)
