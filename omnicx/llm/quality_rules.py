@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from omnicx.llm.frames import built_once, id_and_text, map_texts
 from omnicx.llm.minhash import WordHashes, mixed, word_hashes
-from omnicx.llm.text_models import SYMBOLS, OrdinalModel, WordWeights, fit_ordinal, row_scores, training_rows
+from omnicx.llm.text_models import SYMBOLS, OrdinalModel, TrainingRows, WordWeights, fit_ordinal, training_rows
 
 SAMPLE_ROWS = 5_000
 KEEP_FROM = 0.5
@@ -47,14 +47,14 @@ def shape(text: bytes, words: list[bytes], hashes: WordHashes) -> tuple[int, int
             len(lines) - len(set(lines)), repeated_words(words, hashes))
 
 
-def fit_calibrated(rows: list) -> OrdinalModel:
+def fit_calibrated(rows: TrainingRows) -> OrdinalModel:
     """A classifier fitted on four fifths of the rows; a logistic curve fitted on the rest makes its score a probability."""
-    model = fit_ordinal([r for i, r in enumerate(rows) if i % 5], 1, True)
-    held = rows[::5]
-    good = np.array([r[1] for r in held], float)
-    if 0 < good.sum() < len(held):
-        x = row_scores(model, held) - model.cuts[0]
-        target = np.where(good > 0, (good.sum() + 1) / (good.sum() + 2), 1 / (len(held) - good.sum() + 2))
+    apart = np.arange(len(rows.grade)) % 5 == 0
+    model, held = fit_ordinal(rows.where(~apart), 1, True), rows.where(apart)
+    good = held.grade.astype(float)
+    if 0 < good.sum() < len(good):
+        x = held.scores(model.weights) - model.cuts[0]
+        target = np.where(good > 0, (good.sum() + 1) / (good.sum() + 2), 1 / (len(good) - good.sum() + 2))
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(model.scale * x + model.shift, -35, 35)))
             curve = np.maximum(p * (1 - p), 1e-6)

@@ -82,8 +82,25 @@ class WordWeights(dict):
         return float(traits) + sum(map(self.__getitem__, distinct)) / sqrt(len(distinct) or 1)
 
 
-def training_rows(docs: DataFrame, grades: DataFrame, sample_rows: int, trigrams: bool) -> list:
-    """(doc_id, grade, slots, values) of at most `sample_rows` graded documents, chosen by a hash of their id.
+@dataclass
+class TrainingRows:
+    """Graded texts as flat arrays: row i owns the next sizes[i] slots and values."""
+
+    grade: np.ndarray
+    sizes: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> TrainingRows:
+        flat = np.repeat(chosen, self.sizes)
+        return TrainingRows(self.grade[chosen], self.sizes[chosen], self.slots[flat], self.values[flat])
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights[self.slots] * self.values, np.cumsum(self.sizes) - self.sizes)
+
+
+def training_rows(docs: DataFrame, grades: DataFrame, sample_rows: int, trigrams: bool) -> TrainingRows:
+    """The features of at most `sample_rows` graded documents, chosen by a hash of their id.
 
     Only the chosen ids travel to the texts, so their number bounds the
     broadcast as well as what the driver receives.
@@ -107,49 +124,42 @@ def training_rows(docs: DataFrame, grades: DataFrame, sample_rows: int, trigrams
 
     texts = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     features = map_texts(texts, "doc_id long, slots array<int>, values array<float>", rows)
-    return sorted(features.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "slots", "values").collect())
+    found = features.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "slots", "values").toArrow().sort_by("doc_id")
+    slots, values = (found[c].combine_chunks() for c in ("slots", "values"))
+    return TrainingRows(found["grade"].to_numpy(), slots.value_lengths().to_numpy(zero_copy_only=False),
+                        slots.flatten().to_numpy(), values.flatten().to_numpy())
 
 
-def fit_ordinal(rows: list, top_grade: int, trigrams: bool, steps: int = 150, rate: float = 0.1,
+def fit_ordinal(rows: TrainingRows, top_grade: int, trigrams: bool, steps: int = 150, rate: float = 0.1,
                 decay: float = 1e-5) -> OrdinalModel:
-    """Cumulative-link regression on (doc_id, grade, slots, values) rows by Adam over all rows at once.
+    """Cumulative-link regression by Adam over all rows at once.
 
     The cuts stay in order because each lies above the one before by an
     exponential. Without rows, every text gets the top grade.
     """
-    weights, cuts = np.zeros(SLOTS), np.linspace(-1, 0, top_grade)
-    if not rows:
-        return OrdinalModel(weights, np.full(top_grade, -30.0), trigrams)
-    grade = np.array([r[1] for r in rows])
-    sizes = np.array([len(r[2]) for r in rows])
-    slots, values = np.concatenate([r[2] for r in rows]), np.concatenate([r[3] for r in rows])
-    used, slots = np.unique(slots, return_inverse=True)
-    owner, starts = np.repeat(np.arange(len(rows)), sizes), np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    theta = np.concatenate((np.zeros(len(used)), [cuts[0]], np.log(np.diff(cuts)) if top_grade > 1 else []))
+    cuts = np.linspace(-1, 0, top_grade)
+    if not len(rows.grade):
+        return OrdinalModel(np.zeros(SLOTS, np.float32), np.full(top_grade, -30.0), trigrams)
+    count, index = len(rows.grade), np.arange(len(rows.grade))
+    theta = np.concatenate((np.zeros(SLOTS), [cuts[0]], np.log(np.diff(cuts))))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        w, gaps = theta[:len(used)], np.exp(theta[len(used) + 1:])
-        cuts = theta[len(used)] + np.concatenate(([0], np.cumsum(gaps)))
-        score = np.add.reduceat(w[slots] * values, starts)
-        at_least = np.ones((len(rows), top_grade + 2))
+        w, gaps = theta[:SLOTS].astype(np.float32), np.exp(theta[SLOTS + 1:])
+        cuts = theta[SLOTS] + np.concatenate(([0], np.cumsum(gaps)))
+        score = rows.scores(w)
+        at_least = np.ones((count, top_grade + 2))
         at_least[:, 1:-1], at_least[:, -1] = 1 / (1 + np.exp(-np.clip(score[:, None] - cuts, -35, 35))), 0
-        index = np.arange(len(rows))
-        a, b = at_least[index, grade], at_least[index, grade + 1]
+        a, b = at_least[index, rows.grade], at_least[index, rows.grade + 1]
         chance = np.maximum(a - b, 1e-9)
         by_score = a + b - 1
-        by_cut = np.zeros((len(rows), top_grade + 2))
-        by_cut[index, grade] += a * (1 - a) / chance
-        by_cut[index, grade + 1] -= b * (1 - b) / chance
+        by_cut = np.zeros((count, top_grade + 2))
+        by_cut[index, rows.grade] += a * (1 - a) / chance
+        by_cut[index, rows.grade + 1] -= b * (1 - b) / chance
         by_cut = by_cut[:, 1:-1].mean(0)
         tail = np.cumsum(by_cut[::-1])[::-1]
-        gradient = np.concatenate((np.bincount(slots, by_score[owner] * values, len(used)) / len(rows) + decay * w,
+        gradient = np.concatenate((np.bincount(rows.slots, np.repeat(by_score.astype(np.float32), rows.sizes) * rows.values, SLOTS) / count + decay * w,
                                    tail[:1], tail[1:] * gaps))
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient * gradient - second)
         theta -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    weights[used] = theta[:len(used)]
-    return OrdinalModel(weights, theta[len(used)] + np.concatenate(([0], np.cumsum(np.exp(theta[len(used) + 1:])))), trigrams)
-
-
-def row_scores(model: OrdinalModel, rows: list) -> np.ndarray:
-    return np.array([float(model.weights[np.asarray(r[2])] @ np.asarray(r[3], float)) for r in rows])
+    return OrdinalModel(theta[:SLOTS].astype(np.float32), theta[SLOTS] + np.concatenate(([0], np.cumsum(np.exp(theta[SLOTS + 1:])))), trigrams)

@@ -58,12 +58,11 @@ def path_templates(pages: DataFrame) -> DataFrame:
         tree = tree.withColumn("part", F.get("parts", F.lit(level)))
         nodes = tree.where("part is not null").groupBy("host", "template", "part").agg(*sums)
         parents = nodes.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "bad")))
-        others = F.expr("all_labelled - labelled")
-        rate = F.expr("all_bad / all_labelled")
-        gap = F.abs(F.expr("bad / labelled") - F.expr("(all_bad - bad) / (all_labelled - labelled)"))
-        error = F.sqrt(rate * (1 - rate) * (1 / F.col("labelled") + 1 / others))
+        rate = F.expr("try_divide(all_bad, all_labelled)")
+        gap = F.abs(F.expr("try_divide(bad, labelled) - try_divide(all_bad - bad, all_labelled - labelled)"))
+        error = F.sqrt(rate * (1 - rate) * F.expr("try_divide(1, labelled) + try_divide(1, all_labelled - labelled)"))
         alone = F.col("pages") == F.col("all_pages")
-        apart = (F.col("labelled") > 0) & (others > 0) & F.coalesce(gap > APART * error, F.lit(False))
+        apart = F.coalesce(gap > APART * error, F.lit(False))
         kept = (nodes.join(parents, ["host", "template"])
                 .where((F.col("pages") >= MIN_PAGES) & (F.col("pages") >= MIN_SHARE * F.col("all_pages")) & (alone | apart))
                 .select("host", "template", "part", F.lit(True).alias("own")))
@@ -90,7 +89,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = RULE
     marks = labels.where("page_id is not null and bad is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
     templates = path_templates(rows.join(marks, "page_id", "left"))
     shares = templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    overall = templates.agg(F.coalesce(F.expr("sum(bad) / sum(labelled)"), F.lit(0.0)).alias("overall"))
+    overall = templates.agg(F.coalesce(F.expr("try_divide(sum(bad), sum(labelled))"), F.lit(0.0)).alias("overall"))
     smoothed = (F.col("bad") + PRIOR_PAGES * F.col("overall")) / (F.col("labelled") + PRIOR_PAGES)
     judged = templates.select("host", "form", "template").join(
         shares.join(F.broadcast(overall)).select("host", "template", smoothed.alias("bad_share")), ["host", "template"])
