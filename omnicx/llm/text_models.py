@@ -29,12 +29,17 @@ def _slot(token: bytes) -> int:
     return xxhash.xxh3_64_intdigest(token) % SLOTS
 
 
+def word_trigrams(word: bytes) -> list[bytes]:
+    """The trigrams of a word's first 64 bytes, with marks for its ends."""
+    framed = b"^" + word[:64] + b"$"
+    return [framed[i:i + 3] for i in range(len(framed) - 2)]
+
+
 def word_slots(word: bytes, trigrams: bool) -> list[tuple[int, float]]:
     """Slots and values of one word: itself and, if asked for, its character trigrams at a joint value of 1."""
     slots = [(_slot(word.lower()), 1.0)]
     if trigrams:
-        framed = b"^" + word[:64] + b"$"
-        grams = [framed[i:i + 3] for i in range(len(framed) - 2)]
+        grams = word_trigrams(word)
         slots += [(_slot(b"3" + g), 1 / len(grams)) for g in grams]
     return slots
 
@@ -62,21 +67,38 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(self.scale * (scores[:, None] - self.cuts) + self.shift, -35, 35)))
 
 
+class SlotWeights(dict):
+    """The weight of the slot of each token that starts with `mark`."""
+
+    def __init__(self, weights: np.ndarray, mark: bytes):
+        super().__init__()
+        self.weights, self.mark = weights, mark
+
+    def __missing__(self, token: bytes) -> float:
+        self[token] = value = float(self.weights[_slot(self.mark + token)])
+        return value
+
+
 class WordWeights(dict):
-    """The weight of each word under one model."""
+    """The weight of each word under one model: the sum over its slots as `word_slots` gives them."""
 
     def __init__(self, model: OrdinalModel):
         super().__init__()
         self.model = model
+        self.by_trigram = SlotWeights(model.weights, b"3")
 
     def __missing__(self, word: bytes) -> float:
-        w = self.model.weights
-        self[word] = value = float(sum(w[slot] * x for slot, x in word_slots(word, self.model.trigrams)))
+        value = float(self.model.weights[_slot(word.lower())])
+        if self.model.trigrams:
+            grams = word_trigrams(word)
+            value += sum(map(self.by_trigram.__getitem__, grams)) / len(grams)
+        self[word] = value
         return value
 
     def score(self, text: bytes, words: list[bytes]) -> float:
         if len(self) > CACHED_WORDS:
             self.clear()
+            self.by_trigram.clear()
         distinct = set(words)
         traits = sum(self.model.weights[s] for s in trait_slots(text, len(words), len(distinct)))
         return float(traits) + sum(map(self.__getitem__, distinct)) / sqrt(len(distinct) or 1)
@@ -130,36 +152,48 @@ def training_rows(docs: DataFrame, grades: DataFrame, sample_rows: int, trigrams
                         slots.flatten().to_numpy(), values.flatten().to_numpy())
 
 
-def fit_ordinal(rows: TrainingRows, top_grade: int, trigrams: bool, steps: int = 150, rate: float = 0.1,
-                decay: float = 1e-5) -> OrdinalModel:
-    """Cumulative-link regression by Adam over all rows at once.
+def fit_ordinal(rows: TrainingRows, top_grade: int, trigrams: bool, passes: int = 12, block_rows: int = 250,
+                rate: float = 0.3, decay: float = 1e-5) -> OrdinalModel:
+    """Cumulative-link regression by Adam over blocks of rows, in another order in every pass.
 
-    The cuts stay in order because each lies above the one before by an
-    exponential. Without rows, every text gets the top grade.
+    The step size falls to zero over the passes. The cuts stay in order because
+    each lies above the one before by an exponential. Only one block is
+    expanded at a time. Without rows, every text gets the top grade.
     """
     cuts = np.linspace(-1, 0, top_grade)
     if not len(rows.grade):
         return OrdinalModel(np.zeros(SLOTS, np.float32), np.full(top_grade, -30.0), trigrams)
-    count, index = len(rows.grade), np.arange(len(rows.grade))
     theta = np.concatenate((np.zeros(SLOTS), [cuts[0]], np.log(np.diff(cuts))))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, steps + 1):
-        w, gaps = theta[:SLOTS].astype(np.float32), np.exp(theta[SLOTS + 1:])
-        cuts = theta[SLOTS] + np.concatenate(([0], np.cumsum(gaps)))
-        score = rows.scores(w)
-        at_least = np.ones((count, top_grade + 2))
-        at_least[:, 1:-1], at_least[:, -1] = 1 / (1 + np.exp(-np.clip(score[:, None] - cuts, -35, 35))), 0
-        a, b = at_least[index, rows.grade], at_least[index, rows.grade + 1]
-        chance = np.maximum(a - b, 1e-9)
-        by_score = a + b - 1
-        by_cut = np.zeros((count, top_grade + 2))
-        by_cut[index, rows.grade] += a * (1 - a) / chance
-        by_cut[index, rows.grade + 1] -= b * (1 - b) / chance
-        by_cut = by_cut[:, 1:-1].mean(0)
-        tail = np.cumsum(by_cut[::-1])[::-1]
-        gradient = np.concatenate((np.bincount(rows.slots, np.repeat(by_score.astype(np.float32), rows.sizes) * rows.values, SLOTS) / count + decay * w,
-                                   tail[:1], tail[1:] * gaps))
+    order = np.random.default_rng(20190401)
+    parts = -(-len(rows.grade) // block_rows)
+    dealt = order.permutation(len(rows.grade)) % parts
+    blocks = [rows.where(dealt == i) for i in range(parts)]
+    steps = [i for _ in range(passes) for i in order.permutation(parts)]
+    for step, chosen in enumerate(steps, 1):
+        gradient = _gradient(theta, blocks[chosen], top_grade)
+        gradient[:SLOTS] += decay * theta[:SLOTS]
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient * gradient - second)
-        theta -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return OrdinalModel(theta[:SLOTS].astype(np.float32), theta[SLOTS] + np.concatenate(([0], np.cumsum(np.exp(theta[SLOTS + 1:])))), trigrams)
+        left = 1 - (step - 1) / len(steps)
+        theta -= rate * left * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+    return OrdinalModel(theta[:SLOTS].astype(np.float32), _cuts(theta), trigrams)
+
+
+def _cuts(theta: np.ndarray) -> np.ndarray:
+    return theta[SLOTS] + np.concatenate(([0], np.cumsum(np.exp(theta[SLOTS + 1:]))))
+
+
+def _gradient(theta: np.ndarray, rows: TrainingRows, top_grade: int) -> np.ndarray:
+    """How the mean negative log-likelihood of `rows` changes with the weights, the first cut and the log gaps."""
+    count, index = len(rows.grade), np.arange(len(rows.grade))
+    at_least = np.ones((count, top_grade + 2))
+    at_least[:, 1:-1], at_least[:, -1] = 1 / (1 + np.exp(-np.clip(rows.scores(theta[:SLOTS])[:, None] - _cuts(theta), -35, 35))), 0
+    a, b = at_least[index, rows.grade], at_least[index, rows.grade + 1]
+    chance = np.maximum(a - b, 1e-9)
+    by_cut = np.zeros((count, top_grade + 2))
+    by_cut[index, rows.grade] += a * (1 - a) / chance
+    by_cut[index, rows.grade + 1] -= b * (1 - b) / chance
+    tail = np.cumsum(by_cut[:, 1:-1].mean(0)[::-1])[::-1]
+    by_slot = np.bincount(rows.slots, np.repeat(a + b - 1, rows.sizes) * rows.values, SLOTS) / count
+    return np.concatenate((by_slot, tail[:1], tail[1:] * np.exp(theta[SLOTS + 1:])))
