@@ -75,23 +75,30 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return map_texts(docs, "doc_id long, line_no int, line long, again boolean, halves array<long>", rows)
 
 
-def line_variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, key, place) variants of the lines that `wanted` (doc_id, line_nos) names."""
+def line_variants(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line, key, place) variants of the lines in `firsts` (doc_id, wanted: line_no and line)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                lines, keys, places, hashes = [], [], [], word_hashes()
-                for text, line_nos in zip(part.column("text").to_pylist(), part.column("line_nos").to_pylist(), strict=True):
+                found, keys, places, hashes = [], [], [], word_hashes()
+                for doc_id, text, wanted in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "wanted")), strict=True):
                     split = text.encode().split(b"\n")
-                    for words in (split[i].split() for i in line_nos):
-                        key, place = variants(words, hashes)
-                        lines.append(np.full(len(key), _hash(words), np.uint64))
-                        keys.append(key)
-                        places.append(place)
-                if lines:
-                    yield pa.RecordBatch.from_pydict({"line": pa.array(np.concatenate(lines).view(np.int64)),
-                                                      "key": pa.array(np.concatenate(keys)), "place": pa.array(np.concatenate(places))})
-    return docs.join(wanted, "doc_id").select("text", "line_nos").mapInArrow(run, "line long, key long, place int")
+                    for line_no, line in ((w["line_no"], w["line"]) for w in wanted):
+                        words = split[line_no].split() if line_no < len(split) else []
+                        # Rows that share an id can hold different texts.
+                        if words and np.uint64(_hash(words)).view(np.int64) == line:
+                            key, place = variants(words, hashes)
+                            found.append((doc_id, line_no, line, len(key)))
+                            keys.append(key)
+                            places.append(place)
+                if found:
+                    *origin, sizes = (np.array(x, np.int64) for x in zip(*found, strict=True))
+                    doc_ids, line_nos, lines = (np.repeat(x, sizes) for x in origin)
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": pa.array(doc_ids), "line_no": pa.array(line_nos.astype(np.int32)), "line": pa.array(lines),
+                        "key": pa.array(np.concatenate(keys)), "place": pa.array(np.concatenate(places))})
+    return docs.join(firsts, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        run, "doc_id long, line_no int, line long, key long, place int")
 
 
 def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -100,13 +107,16 @@ def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     shared = fresh.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half")
     # Lines are told apart by their first place: the document's id, then the line's number.
     order = (F.col("doc_id").cast("decimal(38,0)") * 10**10 + F.col("line_no")).cast("decimal(38,0)")
-    firsts = stored(fresh.join(shared, "half").groupBy("line").agg(F.min(order).alias("first")), "lines")
-    places = firsts.select((F.floor(F.col("first") / 10**10)).cast("long").alias("doc_id"), F.expr("cast(pmod(first, 10000000000) as int)").alias("line_no"))
-    wanted = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos"))
-    posted = stored(line_variants(docs, wanted).join(firsts, "line"), "variants")
+    places = fresh.join(shared, "half").groupBy("line").agg(F.min(order).alias("first")).select(
+        F.floor(F.col("first") / 10**10).cast("long").alias("doc_id"), F.expr("cast(pmod(first, 10000000000) as int)").alias("line_no"), "line")
+    # Stored lists have a known size: the planner moves the texts only where a list is too large to send out.
+    firsts = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted")), "firsts")
+    posted = stored(line_variants(docs, firsts).select("line", "key", "place", order.alias("first")), "variants")
+    # Most variants belong to one line alone; only the others go on.
+    met = posted.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("key")
+    posted = stored(posted.join(met, "key"), "met")
     by_place = posted.groupBy("key", "place").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    by_key = (by_place.groupBy("key").agg(F.min("low").alias("any"), F.min(F.when(F.col("place") < 0, F.col("low"))).alias("whole"),
-                                          F.max("high").alias("latest")).where("any < latest"))
+    by_key = by_place.groupBy("key").agg(F.min("low").alias("any"), F.min(F.when(F.col("place") < 0, F.col("low"))).alias("whole"))
     bounds = (by_place.join(by_key, "key").withColumn("bound", F.expr("if(place < 0, any, least(low, whole))"))
               .where("bound < high").select("key", "place", "bound"))
     return posted.join(bounds, ["key", "place"]).where("first > bound").select("line").distinct()
@@ -131,7 +141,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dropped = (lines.select("doc_id", "line_no", "line", "again").join(repeated.join(near, "line", "full"), "line")
                .where("near or again or doc_id > owner"))
     key, nos = free_name(docs, "dropped_id"), free_name(docs, "dropped_nos")
-    by_doc = dropped.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line_no").alias(nos))
+    by_doc = stored(dropped.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line_no").alias(nos)), "dropped")
     joined = docs.drop("removed_lines").join(by_doc, docs[id_col].cast("long") == F.col(key), "left").drop(key)
     # The lines that stay, with their numbers counted from 0 as above.
     kept = F.filter(F.transform(F.split(F.col(text_col), "\n", -1), lambda x, i: F.struct(i.alias("i"), x.alias("x"))),
