@@ -75,11 +75,7 @@ def shingle_hashes(words: list[bytes], hashes: WordHashes, size: int) -> np.ndar
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, signature, grams) of (doc_id, text); no digest for a text without words.
-
-    `grams` holds the shingles as 32-bit values: enough to compare two sets
-    (an accidental match has odds of about 1 in 50,000 for a pair of average length).
-    """
+    """(doc_id, n_shingles, digest, signature) of (doc_id, text); no digest for a text without words."""
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
         hashes = word_hashes()
         sets = [shingle_hashes(t.lower().split(), hashes, shingle_words) for t in texts]
@@ -92,12 +88,27 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
             lows = np.stack([np.minimum.reduceat((flat ^ x) * a, starts) for a, x in zip(_ODD, _XOR, strict=True)], 1)
             for i, low in zip(full, lows.view(np.int64), strict=True):
                 signature[i] = low
+        return {"doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()), "digest": _digests(sets),
+                "signature": pa.array(signature, pa.list_(pa.int64()))}
+    return map_texts(docs, "doc_id long, n_shingles long, digest binary, signature array<long>", rows)
+
+
+def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, digest, grams) of (doc_id, text).
+
+    `grams` holds the shingles as 32-bit values: enough to compare two sets
+    (an accidental match has odds of about 1 in 50,000 for a pair of average length).
+    """
+    def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
+        hashes = word_hashes()
+        sets = [shingle_hashes(t.lower().split(), hashes, shingle_words) for t in texts]
         grams = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets]
-        return {"doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
-                "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                "signature": pa.array(signature, pa.list_(pa.int64())),
-                "grams": pa.array(grams, pa.list_(pa.int32()))}
-    return map_texts(docs, "doc_id long, n_shingles long, digest binary, signature array<long>, grams array<int>", rows)
+        return {"doc_id": pa.array(ids, pa.int64()), "digest": _digests(sets), "grams": pa.array(grams, pa.list_(pa.int32()))}
+    return map_texts(docs, "doc_id long, digest binary, grams array<int>", rows)
+
+
+def _digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
 
 
 def short_lists(postings: DataFrame) -> DataFrame:
@@ -127,7 +138,7 @@ def member_pairs(postings: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs with sizes, `shared` shingles, whether they are `linked`, and the `rest` that the head lacks."""
-    head = sets.select(F.col("id").alias("head"), F.col("n").alias("head_n"), F.col("grams").alias("head_grams"))
+    head = sets.join(pairs.select(F.col("head").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("head"), F.col("n").alias("head_n"), F.col("grams").alias("head_grams"))
     both = (pairs.join(sets, "id").join(head, "head").withColumn("shared", F.size(F.array_intersect("grams", "head_grams"))))
     linked = F.col("shared") * 100 >= (F.col("n") + F.col("head_n") - F.col("shared")) * percent
     return both.select("family", "head", "id", "weight", "n", "head_n", "shared", linked.alias("linked"),
@@ -188,7 +199,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     is kept, without a component. Other columns are ignored; an empty table
     gives an empty result.
     """
-    signed = stored(signatures(id_and_text(docs, id_col, text_col), shingle_words), "signatures")
+    docs = id_and_text(docs, id_col, text_col)
+    signed = stored(signatures(docs, shingle_words), "signatures")
     usable = (signed.where("digest is not null and doc_id is not null")
               .withColumn("id", F.xxhash64("digest")).withColumnRenamed("n_shingles", "n"))
     classes = stored(usable.groupBy("id").agg(F.min(F.struct("doc_id", "n", "signature")).alias("r"))
@@ -199,8 +211,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     weights = (postings.join(lists, "key").groupBy("id").agg(F.sum("size").alias("weight"), F.count("*").alias("lists"))
                .where(F.col("lists") >= MATCHES).select("id", "weight"))
     partnered = stored(weights.join(classes, "id"), "partnered")
-    sets = stored(usable.select("id", "doc_id", "n", "grams").join(partnered.select("id", "doc_id", "weight"), ["id", "doc_id"])
-                  .drop("doc_id"), "sets")
+    # Whole sets are needed only of documents that share enough lists with others.
+    compared = shingle_sets(docs.join(partnered.select("doc_id"), "doc_id", "left_semi"), shingle_words)
+    sets = stored(compared.withColumn("id", F.xxhash64("digest")).join(partnered.select("id", "doc_id", "n", "weight"), ["id", "doc_id"])
+                  .select("id", "n", "weight", "grams"), "sets")
     pairs = stored(head_pairs(partnered.select("id", "weight", F.posexplode("signature").alias("i", "value")).select(
         F.lit(0).cast("long").alias("family"), F.xxhash64("i", "value").alias("key"), "id", "weight",
         F.col("id").alias("component"), F.lit(MATCHES).alias("need"))), "pairs")
