@@ -10,10 +10,6 @@ reloaded together with each classifier and applies identically to new rows:
    in one extra slot, and expanded to one-hot vectors;
 4. scaled numerics, missing flags and one-hot vectors assembled into `features`.
 
-For models, `max_categories` leaves out text columns with more distinct
-training values than that (identifiers and free codes), which otherwise
-dominate a small balanced training set with one-hot dimensions.
-
 Statistics come from one aggregation over the fitting rows; the fitted
 values are written into a `SQLTransformer` statement, so a column that is
 entirely NULL in training simply stays NULL instead of failing the fit.
@@ -117,7 +113,6 @@ class FeaturePrep:
     numeric: Sequence[str]
     categorical: Sequence[str]
     output: str = "features"
-    max_categories: int | None = None
 
     def fit(self, train: DataFrame) -> PipelineModel:
         """Fit the preparation on training rows and return it as a pipeline model."""
@@ -150,14 +145,10 @@ class FeaturePrep:
         if cat:
             indexer = StringIndexer(inputCols=[c + "__cat" for c in cat], outputCols=[c + "__idx" for c in cat],
                                     handleInvalid="keep", stringOrderType="frequencyDesc").fit(cleaned)
-            if self.max_categories is not None:
-                cat = [c for c, labels in zip(cat, indexer.labelsArray) if len(labels) <= self.max_categories]
             indexed = indexer.transform(cleaned)
-            stages.append(indexer)
-            if cat:
-                encoder = OneHotEncoder(inputCols=[c + "__idx" for c in cat], outputCols=[c + "__vec" for c in cat],
-                                        handleInvalid="keep", dropLast=True).fit(indexed)
-                stages.append(encoder)
+            encoder = OneHotEncoder(inputCols=[c + "__idx" for c in cat], outputCols=[c + "__vec" for c in cat],
+                                    handleInvalid="keep", dropLast=True).fit(indexed)
+            stages += [indexer, encoder]
         assembler = VectorAssembler(
             inputCols=[c + "__s" for c in num] + [c + "__nulo" for c in num] + [c + "__vec" for c in cat],
             outputCol=self.output, handleInvalid="keep")

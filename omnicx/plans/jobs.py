@@ -58,7 +58,7 @@ def trim_customer_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_customer_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per customer-contract pair: key and the 40 changed or derived columns."""
-    base = ft.customer_base(_src(spark, source_dir), SPEC)
+    base = pipeline.replace_current(ft.customer_base(_src(spark, source_dir), SPEC), "customer_base")
     return base.select(*cust.BASE_DERIVED_COLUMNS)
 
 
@@ -66,17 +66,17 @@ def build_customer_base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def invoice_mean_per_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact mean invoice amount per pair over all billing history."""
-    return facts.invoice_mean(_src(spark, source_dir).invoices, SPEC.keys)
+    return pipeline.replace_current(facts.invoice_mean(_src(spark, source_dir).invoices, SPEC.keys), "invoice_means")
 
 
 def claim_count_per_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct claims per pair."""
-    return facts.claim_count(_src(spark, source_dir).claims, SPEC.keys)
+    return pipeline.replace_current(facts.claim_count(_src(spark, source_dir).claims, SPEC.keys), "claim_counts")
 
 
 def web_topic_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pair and web topic: distinct sessions, first and last hit, from one scan of the log."""
-    return web.topic_activity(_src(spark, source_dir).web_events, SPEC)
+    return pipeline.replace_current(web.topic_activity(_src(spark, source_dir).web_events, SPEC), "web_topic_activity")
 
 
 def session_sums(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def daily_sessions_from_web(spark: SparkSession, source_dir: str, target: str |
 
 def build_customer_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer base plus the 35 billing, claim, session and topic features (key and features shown)."""
-    enriched = ft.customer_enriched(_src(spark, source_dir), SPEC)
+    enriched = pipeline.replace_current(ft.customer_enriched(_src(spark, source_dir), SPEC), "customer_enriched")
     return enriched.select(*SPEC.keys, *ft.feature_columns(SPEC))
 
 
@@ -111,17 +111,18 @@ def classify_action_subtypes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_customer_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned, categorised customer-level actions with their contact's channel."""
-    return ft.customer_actions(_src(spark, source_dir), SPEC)
+    return pipeline.replace_current(ft.customer_actions(_src(spark, source_dir), SPEC), "customer_actions")
 
 
 def build_contract_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned, categorised contract-level actions with their contact's channel."""
-    return ft.contract_actions(_src(spark, source_dir), SPEC)
+    return pipeline.replace_current(ft.contract_actions(_src(spark, source_dir), SPEC), "contract_actions")
 
 
 def build_action_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (action, reached pair) rows: the 21 action columns and the pair."""
-    return ft.action_links(_src(spark, source_dir), SPEC)
+    table = pipeline.replace_current(ft.action_table(_src(spark, source_dir), SPEC), "action_table")
+    return table.select(*act.ACTION_COLUMNS, *SPEC.keys)
 
 
 def latest_action_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def latest_action_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def action_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classified actions per pair, category and raw channel."""
-    return ft.action_channel_counts(_src(spark, source_dir), SPEC)
+    return pipeline.replace_current(ft.action_channel_counts(_src(spark, source_dir), SPEC), "action_channel_counts")
 
 
 def channel_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def channel_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_customer_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship customer table: key and the 18 zero-filled channel counts shown."""
-    table = ft.customer_table(_src(spark, source_dir), SPEC)
+    table = pipeline.replace_current(ft.customer_table(_src(spark, source_dir), SPEC), "customer_table")
     return table.select(*SPEC.keys, *act.channel_column_names(SPEC))
 
 
@@ -495,7 +496,7 @@ EXPORT_CUSTOMER_COLUMNS = [
 def export_action_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classified action rows as capped pipe-delimited text, read back as text."""
     rows = ft.action_export_rows(ft.action_table(_src(spark, source_dir), SPEC), SPEC)
-    back = pipeline.export_table(rows, _export_dir(spark, "action_table"), SPEC.export_cap)
+    back = pipeline.replace_export(rows, "export_action_table", SPEC.export_cap)
     return back.select(*EXPORT_ACTION_COLUMNS)
 
 
@@ -506,7 +507,7 @@ def _customer_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_customer_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer table without customer-identifying columns as capped pipe-delimited text, read back."""
     rows = _customer_export_rows(spark, source_dir)
-    back = pipeline.export_table(rows, _export_dir(spark, "customer_table"), SPEC.export_cap)
+    back = pipeline.replace_export(rows, "export_customer_table", SPEC.export_cap)
     return back.select(*EXPORT_CUSTOMER_COLUMNS)
 
 

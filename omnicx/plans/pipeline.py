@@ -47,6 +47,7 @@ def export_table(df: DataFrame, path: str, cap: int, sep: str = "|") -> DataFram
 
 
 COMPLETED_RUNS = "completed_runs"
+CURRENT_TABLES = "current_tables"
 
 
 @dataclass
@@ -65,6 +66,48 @@ class RunContext:
             F.current_timestamp().alias("fecha"), F.lit(step).alias("operacion"), F.lit(self.run_id).alias("ejecucion"))
         tables.append_rows(row.coalesce(1), os.path.join(self.root, AUDIT_TABLE))
 
+    def make_current(self, names: list[str]) -> None:
+        """Let readers of the tables `names` see this run's version from now on, all of them at once."""
+        rows = self.spark.range(1).select(
+            F.explode(F.array(*map(F.lit, names))).alias("tabla"), F.lit(self.run_id).alias("ejecucion"), F.current_timestamp().alias("fecha"))
+        tables.append_rows(rows.coalesce(1), os.path.join(self.root, CURRENT_TABLES))
+
+
+def new_run(spark: SparkSession, root: str | None = None, run_id: str | None = None) -> RunContext:
+    return RunContext(spark, tables.table_root(spark, root), run_id or uuid.uuid4().hex)
+
+
+def replace_current(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Replace the named table in full, with an audit-log row, and return the stored rows.
+
+    Readers see the earlier version until the new one is complete, so a job
+    that stops midway leaves the table as it was.
+    """
+    run = new_run(df.sparkSession, root)
+    run.log_step(name)
+    stored = tables.replace_table(df, run.path(name))
+    run.make_current([name])
+    return stored
+
+
+def replace_export(df: DataFrame, name: str, cap: int, root: str | None = None) -> DataFrame:
+    """Replace the named text export the same way, and return it read back as text."""
+    run = new_run(df.sparkSession, root)
+    run.log_step(name)
+    back = export_table(df, run.path(name), cap)
+    run.make_current([name])
+    return back
+
+
+def current_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Folder of the current version of a named table or export; None before the first."""
+    root = tables.table_root(spark, root)
+    path = os.path.join(root, CURRENT_TABLES)
+    if not fs.exists(spark, path):
+        return None
+    last = spark.read.parquet(path).where(F.col("tabla") == name).orderBy(F.desc("fecha"), "ejecucion").first()
+    return os.path.join(root, "runs", last.ejecucion, name) if last else None
+
 
 def audit_rows(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The audit log under `root`, optionally only the rows of one run."""
@@ -95,8 +138,7 @@ def build_all_feature_tables(spark: SparkSession, source_dir: str, root: str | N
     Returns one row per written table with its row count, and the run id
     whose rows the audit log holds.
     """
-    root = tables.table_root(spark, root)
-    ctx = RunContext(spark, root, run_id or uuid.uuid4().hex)
+    ctx = new_run(spark, root, run_id)
     src = Sources(spark, source_dir)
     check_sources(src)
     ctx.log_step("start")
@@ -135,6 +177,7 @@ def build_all_feature_tables(spark: SparkSession, source_dir: str, root: str | N
     counts["export_customer_table"] = exported.count()
     ctx.log_step("end")
     done = spark.range(1).select(F.lit(ctx.run_id).alias("ejecucion"), F.current_timestamp().alias("fecha"))
-    tables.append_rows(done.coalesce(1), os.path.join(root, COMPLETED_RUNS))
+    tables.append_rows(done.coalesce(1), os.path.join(ctx.root, COMPLETED_RUNS))
+    ctx.make_current(list(counts))
     summary = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "tabla string, filas bigint")
     return summary, ctx.run_id

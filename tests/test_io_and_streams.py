@@ -5,6 +5,8 @@ import tempfile
 from decimal import Decimal
 
 import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from omnicx.plans import jobs, pipeline
@@ -60,6 +62,7 @@ def test_rebuild_is_logged_and_repeatable(spark, sf0001):
     one = [r for r in pipeline.audit_rows(spark, root, run2).orderBy("fecha").collect()]
     assert one[0].operacion == "start" and one[-1].operacion == "end"
     assert len({r.operacion for r in one}) == len(one)
+    assert pipeline.current_path(spark, "customer_table", root).endswith(f"{run2}/customer_table")
     latest = pipeline.latest_run_folder(spark, root)
     assert latest.endswith(run2)
     stored_enriched = spark.read.parquet(os.path.join(latest, "customer_enriched"))
@@ -70,6 +73,37 @@ def test_rebuild_is_logged_and_repeatable(spark, sf0001):
     assert _sorted(stored_table.select(*lazy.columns)) == _sorted(lazy)
 
 
+def test_named_tables_are_replaced_in_full(spark, scratch):
+    assert pipeline.current_path(spark, "numbers", scratch) is None
+    pipeline.replace_current(spark.range(5), "numbers", scratch)
+    first = pipeline.current_path(spark, "numbers", scratch)
+    pipeline.replace_current(spark.range(3), "numbers", scratch)
+    pipeline.replace_current(spark.range(9), "others", scratch)
+    assert spark.read.parquet(pipeline.current_path(spark, "numbers", scratch)).count() == 3
+    assert spark.read.parquet(first).count() == 5  # a reader that began earlier isn't disturbed
+    assert [r.operacion for r in pipeline.audit_rows(spark, scratch).orderBy("fecha").collect()] == ["numbers", "numbers", "others"]
+
+
+def test_interrupted_replacement_keeps_the_earlier_table(spark, scratch):
+    pipeline.replace_current(spark.range(5), "numbers", scratch)
+    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('stopped')) as id")
+    with pytest.raises(Exception, match="stopped"):
+        pipeline.replace_current(failing, "numbers", scratch)
+    assert spark.read.parquet(pipeline.current_path(spark, "numbers", scratch)).count() == 5
+
+
+def test_build_jobs_replace_their_tables(spark, sf0001):
+    jobs_and_tables = {
+        jobs.build_customer_base: "customer_base", jobs.invoice_mean_per_contract: "invoice_means",
+        jobs.claim_count_per_contract: "claim_counts", jobs.web_topic_activity: "web_topic_activity",
+        jobs.build_customer_actions: "customer_actions", jobs.build_contract_actions: "contract_actions",
+        jobs.build_action_table: "action_table"}
+    for job, name in jobs_and_tables.items():
+        shown = job(spark, sf0001)
+        path = pipeline.current_path(spark, name)
+        assert spark.read.parquet(path).count() == shown.count() > 0, name
+
+
 def _split_source(spark, src_dir, name, target):
     """Write a source as a folder of three files; the last repeats some earlier rows."""
     df = spark.read.parquet(os.path.join(src_dir, f"{name}.parquet"))
