@@ -57,3 +57,13 @@ def test_words_that_give_an_entity_away(spark):
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     spans = {(s.kind, rows[0][1][s.start:s.end]) for r in found.where("doc_id = 0").collect() for s in r.found}
     assert ("email", "boss@example.org") in spans and ("term", "Zyxwora") in spans and ("term", "owner") not in spans
+
+
+def test_words_that_give_an_entity_away_go_everywhere(spark):
+    # Made-up names and addresses: the names stand far from the address, and once without it.
+    far = "some more words that say nothing of note " * 5
+    rows = [(i, f"O'Zyx-Wora and Qi, {far} boss@example.org") for i in range(4)] + [(4, "nobody but O'Zyx-Wora came")] + [(i, far) for i in range(5, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, disclosure_from=0.8)
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs, found).collect()}
+    assert clean[0] == f"<term> <term> <term> {far} <email>" and clean[4] == "nobody but <term> came" and clean[5] == far
