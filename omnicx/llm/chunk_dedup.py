@@ -2,8 +2,10 @@
 
 A rolling gear hash of the last bytes decides after which words a chunk ends,
 so an insertion moves only the cuts next to it, and equal passages are cut
-alike wherever they stand. A chunk belongs to the document with the smallest
-id that has it; later documents lose runs of chunks owned by others.
+alike wherever they stand. Neighbouring chunks that are long enough together
+make a window. A window belongs to the document with the smallest id that has
+it; later documents lose the windows owned by others, so all that goes stands
+in an earlier document as a passage, not just phrase by phrase.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicx.llm.frames import id_and_text, map_texts
+from omnicx.llm.frames import id_and_text, map_texts, number_filter, passing, stored
 
 #: A chunk ends after one word in so many.
 CHUNK_WORDS = 5
 #: The hash covers this many bytes; it doubles log2 of it times.
 GEAR_BYTES = 16
-#: Shorter runs of known chunks stay: they are phrases, not passages.
+#: Shorter repeats stay: they are phrases, not passages.
 MIN_RUN_BYTES = 80
 
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
@@ -41,29 +43,46 @@ def chunk_ends(texts: list[bytes]) -> list[np.ndarray]:
     return [np.append(cuts[a:b] - s, n) if n else cuts[:0] for a, b, s, n in zip(first, last, starts, sizes, strict=True)]
 
 
-def text_chunks(docs: DataFrame) -> DataFrame:
-    """(digest, doc_id, start, end) of every chunk, in bytes."""
+def windows(ends: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of chunks with `min_bytes` from each chunk on, and up to each chunk.
+
+    Together they cover every longer run of chunks to its last byte.
+    """
+    starts, index = np.concatenate(([0], ends[:-1])), np.arange(len(ends))
+    last = np.searchsorted(ends, starts + max(1, min_bytes))
+    first = np.searchsorted(starts, ends - max(1, min_bytes), "right") - 1
+    onward, back = last < len(ends), (first >= 0) & (last[first] != index)
+    return np.concatenate((starts[onward], starts[first[back]])), np.concatenate((ends[last[onward]], ends[back]))
+
+
+def text_windows(docs: DataFrame, min_bytes: int, wanted: DataFrame | None = None) -> DataFrame:
+    """(digest, doc_id, start, end) of every window, in bytes; with `wanted` digests, of those and few others."""
+    bits = None if wanted is None else docs.sparkSession.sparkContext.broadcast(number_filter(wanted.select("digest")))
+
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
-        ends = chunk_ends(texts)
-        starts = [np.concatenate(([0], e[:-1])) if len(e) else e for e in ends]
-        digests = [xxhash.xxh3_64_intdigest(t[a:b]) for t, s, e in zip(texts, starts, ends, strict=True)
+        spans = [windows(e, min_bytes) if len(e) else (e, e) for e in chunk_ends(texts)]
+        digests = [xxhash.xxh3_64_intdigest(t[a:b]) for t, (s, e) in zip(texts, spans, strict=True)
                    for a, b in zip(s.tolist(), e.tolist(), strict=True)]
-        owners = np.repeat(np.arange(len(texts)), [len(e) for e in ends])
-        return {"digest": pa.array(np.array(digests, np.uint64).view(np.int64)),
-                "doc_id": pa.array(ids, pa.int64()).take(pa.array(owners)),
-                "start": pa.array(np.concatenate(starts).astype(np.int32)), "end": pa.array(np.concatenate(ends).astype(np.int32))}
+        owners = np.repeat(np.arange(len(texts)), [len(s) for s, _ in spans])
+        starts, ends = (np.concatenate(x).astype(np.int32) for x in zip(*spans, strict=True))
+        numbers = np.array(digests, np.uint64).view(np.int64)
+        if bits is not None:
+            met = passing(numbers, bits.value)
+            numbers, owners, starts, ends = numbers[met], owners[met], starts[met], ends[met]
+        return {"digest": pa.array(numbers), "doc_id": pa.array(ids, pa.int64()).take(pa.array(owners)),
+                "start": pa.array(starts), "end": pa.array(ends)}
     return map_texts(docs, "digest long, doc_id long, start int, end int", rows, 4 << 20)
 
 
-def runs(spans: list[dict], min_bytes: int) -> list[tuple[int, int]]:
-    """Touching spans joined, without those shorter than `min_bytes`."""
+def runs(spans: list[dict]) -> list[tuple[int, int]]:
+    """Touching spans joined."""
     joined: list[list[int]] = []
     for start, end in sorted((s["start"], s["end"]) for s in spans):
         if joined and joined[-1][1] >= start:
             joined[-1][1] = max(end, joined[-1][1])
         else:
             joined.append([start, end])
-    return [(a, b) for a, b in joined if b - a >= min_bytes]
+    return [(a, b) for a, b in joined]
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_RUN_BYTES, id_col: str = "doc_id",
@@ -76,10 +95,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_RUN_BYTES, id
     ignored; an empty table gives an empty result.
     """
     docs = id_and_text(docs, id_col, text_col)
-    chunks = text_chunks(docs.where("doc_id is not null"))
-    owned = (chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-             .where("owner < last").select("digest", "owner"))
-    known = (chunks.join(owned, "digest").where("doc_id > owner")
+    named = docs.where("doc_id is not null")
+    owned = stored(text_windows(named, min_bytes).groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                   .where("owner < last").select("digest", "owner"), "owned")
+    known = (text_windows(named, min_bytes, owned).join(owned, "digest").where("doc_id > owner")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("known")))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -87,7 +106,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_RUN_BYTES, id
         for batch in batches:
             texts, removed = [], []
             for text, known_spans in zip(batch.column("text").to_pylist(), batch.column("known").to_pylist(), strict=True):
-                cut = runs(known_spans, min_bytes) if known_spans else []
+                cut = runs(known_spans) if known_spans else []
                 if cut:
                     data = text.encode()
                     edges = [0, *(x for pair in cut for x in pair), len(data)]

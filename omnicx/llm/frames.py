@@ -5,12 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnicx.sources.tables import work_dir
 
+#: Bits of a number filter: 16 MB, whatever the size of the corpus.
+FILTER_BITS = 1 << 27
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once to the session's shared folder and read it back.
@@ -51,6 +55,22 @@ def slices(batch: pa.RecordBatch, column: str, step_bytes: int) -> Iterator[pa.R
         yield batch.slice(start, rows)
 
 
+def number_filter(numbers: DataFrame) -> np.ndarray:
+    """A bit for each long in the only column, and by chance for some others: it thins out rows before an exact join."""
+    slot = F.pmod(numbers[numbers.columns[0]], F.lit(FILTER_BITS)).cast("int")
+    found = (numbers.select(F.floor(slot / 8).cast("int").alias("at"), F.call_function("shiftleft", F.lit(1), slot % 8).alias("bit"))
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def passing(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the bit of each of the `numbers` is set."""
+    slot = numbers % FILTER_BITS
+    return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `df` has it."""
     taken = {c.lower() for c in df.columns}

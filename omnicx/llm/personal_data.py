@@ -21,14 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicx.llm.frames import id_and_text, slices, stored
+from omnicx.llm.frames import id_and_text, number_filter, passing, slices, stored
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE_FROM = 0.9
 #: A word must share so many documents with an entity before it is held to reveal it.
 MIN_DOCUMENTS = 3
-#: Bits of a term filter: 16 MB, whatever the size of the corpus.
-FILTER_BITS = 1 << 27
 CACHED_WORDS = 1_000_000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -118,22 +116,6 @@ def text_terms(text: str, terms: Terms) -> np.ndarray:
     return np.fromiter(found, np.int64, len(found))
 
 
-def term_filter(terms: DataFrame) -> np.ndarray:
-    """A bit for each of the `terms`, and by chance for few others: it thins out rows before an exact join."""
-    slot = F.pmod("term", F.lit(FILTER_BITS))
-    found = (terms.select(F.floor(slot / 8).cast("int").alias("at"), F.expr(f"shiftleft(1, int(pmod(term, {FILTER_BITS}) % 8))").alias("bit"))
-             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return bits
-
-
-def passing(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Those of the term `numbers` whose bit is set."""
-    slot = numbers % FILTER_BITS
-    return numbers[bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
-
-
 def document_terms(docs: DataFrame) -> DataFrame:
     """(doc_id, terms) with the distinct terms of each document outside its entities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +130,7 @@ def document_terms(docs: DataFrame) -> DataFrame:
 
 def document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(term, documents) over the whole corpus for the `wanted` terms and few others, counted per task before anything is shuffled."""
-    bits = docs.sparkSession.sparkContext.broadcast(term_filter(wanted))
+    bits = docs.sparkSession.sparkContext.broadcast(number_filter(wanted.select("term")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -157,7 +139,7 @@ def document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for part in slices(batch, "text", 16 << 20):
                 terms = known_terms()
                 for text in part.column("text").to_pylist():
-                    counts.update(passing(text_terms(without_entities(text), terms), bits.value).tolist())
+                    counts.update((found := text_terms(without_entities(text), terms))[passing(found, bits.value)].tolist())
                 if len(counts) > CACHED_WORDS:
                     yield out()
                     counts.clear()
@@ -168,14 +150,14 @@ def document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def term_places(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc_id, start, end) of every word outside the entities whose term is among the `wanted` ones."""
-    bits = docs.sparkSession.sparkContext.broadcast(term_filter(wanted))
+    bits = docs.sparkSession.sparkContext.broadcast(number_filter(wanted.select("term")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
                 terms, found = known_terms(), []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    here = set(passing(text_terms(text, terms), bits.value).tolist())
+                    here = set((own := text_terms(text, terms))[passing(own, bits.value)].tolist())
                     if here:
                         found += [(doc_id, terms[m[0]], *m.span()) for m in _WORD.finditer(without_entities(text)) if terms[m[0]] in here]
                 columns = zip(*found, strict=True) if found else ((),) * 4

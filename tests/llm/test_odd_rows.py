@@ -44,6 +44,14 @@ def test_passages_go_from_later_documents(docs):
     assert got[5].text.startswith("another beginning") and got[5].text.endswith("and more")
 
 
+def test_phrases_known_one_by_one_stay(spark):
+    words = [f"w{i:04}" for i in range(100, 200)]
+    phrases = [(i, f"opening{i} {' '.join(words[i:i + 12])} closing{i}") for i in range(89)]
+    docs = spark.createDataFrame([*phrases, (100, " ".join(words)), (101, f"again {' '.join(words)}")], "doc_id long, text string")
+    got = {r.doc_id: r.removed_chars for r in chunk_dedup.remove_repeated_passages(docs).where("doc_id >= 100").collect()}
+    assert got[100] == 0 and got[101] > 400
+
+
 def test_lines_one_word_apart_go(spark):
     line = "a line of more than ten words that two documents have"
     rows = [(1, f"{line}\nfirst"), (2, f"second\n{line.replace('two', 'three')}"), (3, line.replace("more ", "")), (4, line.replace("two", "2").replace("ten", "10"))]
