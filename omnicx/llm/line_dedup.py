@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 from omnicx.llm.frames import free_name, id_and_text, map_texts, slices, stored
 from omnicx.llm.minhash import mixed, word_hashes
 
-#: Shorter lines are left alone: they are alike by chance.
-MIN_WORDS = 5
-#: From this length on, lines also count as equal with one word edited.
+#: From this length on, lines also count as equal with one word edited, at most a tenth of them.
 MIN_NEAR_WORDS = 10
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -56,14 +54,14 @@ def variants(words: list[bytes], hashes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, again, halves) of lines with enough words; `again` if the document had it before."""
+    """(doc_id, line_no, line, again, halves) of lines with words; `again` if the document had it before."""
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
         found: list[tuple] = []
         for doc_id, text in zip(ids, texts, strict=True):
             seen: set[int] = set()
             for line_no, line in enumerate(text.split(b"\n")):
                 words = line.split()
-                if len(words) >= MIN_WORDS:
+                if words:
                     key = _hash(words)
                     halves = half_keys(words) if len(words) >= MIN_NEAR_WORDS and key not in seen else []
                     found.append((doc_id, line_no, key, key in seen, halves))
@@ -128,7 +126,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Earlier means a smaller id, then a smaller line number. Lines are equal if
     their words are; from `MIN_NEAR_WORDS` words on, one word may be changed,
     added or left out. A line is dropped even if the earlier one like it is
-    itself dropped for a third. Lines of fewer than `MIN_WORDS` words stay.
+    itself dropped for a third. Blank lines stay.
     Null texts stay null; rows without an id stay whole; rows that share an id
     count as one document and lose the same line numbers. A column named
     `removed_lines` is replaced; an empty table gives an empty result.

@@ -75,3 +75,9 @@ def test_words_that_give_an_entity_away_go_everywhere(spark):
     found = personal_data.find_personal_data(docs, disclosure_from=0.8)
     clean = {r.doc_id: r.text for r in personal_data.redact(docs, found).collect()}
     assert clean[0] == f"<term> <term> <term> {far} <email>" and clean[4] == "nobody but <term> came" and clean[5] == far
+
+
+def test_short_lines_go_too(spark):
+    rows = [(1, "one\n\nAll rights reserved."), (2, "two\n\nAll rights  reserved."), (3, "one\nAll rights kept.")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("two\n", 1), 3: ("All rights kept.", 1)}
