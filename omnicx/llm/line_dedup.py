@@ -41,16 +41,15 @@ def half_keys(words: list[bytes]) -> list[int]:
 def variants(words: list[bytes], hashes) -> tuple[np.ndarray, np.ndarray]:
     """(hash, place) of the line (place -1) and of the line without each of its words.
 
-    Of equal words in a row only the first is deleted. Two lines that share a
-    variant are then one edit apart exactly if one of them is the variant
-    itself, or the same place was deleted in both.
+    Equal words in a row give the same variant at each of their places. Two
+    lines that share a variant are one edit apart exactly if one of them is the
+    variant itself, or the same place was deleted in both.
     """
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     power = np.cumprod(np.concatenate(([np.uint64(1)], np.full(len(h), _STEP))), dtype=np.uint64)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(h * power[:-1], dtype=np.uint64)))
-    place = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
-    without = sums[place] + (sums[-1] - sums[place + 1]) * _BACK
-    return mixed(np.concatenate((sums[-1:], without))).view(np.int64), np.concatenate(([-1], place)).astype(np.int32)
+    without = sums[:-1] + (sums[-1] - sums[1:]) * _BACK
+    return mixed(np.concatenate((sums[-1:], without))).view(np.int64), np.arange(-1, len(h), dtype=np.int32)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:

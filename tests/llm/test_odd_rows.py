@@ -81,3 +81,9 @@ def test_short_lines_go_too(spark):
     rows = [(1, "one\n\nAll rights reserved."), (2, "two\n\nAll rights  reserved."), (3, "one\nAll rights kept.")]
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("two\n", 1), 3: ("All rights kept.", 1)}
+
+
+def test_a_changed_word_may_equal_the_one_before(spark):
+    rows = [(1, "so so many words stand in this line that both texts have"), (2, "so very many words stand in this line that both texts have")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: ""}
