@@ -2,8 +2,8 @@
 
 Only DataFrame functions are used. The path templates of a host form a tree,
 built level by level over distinct paths, not pages: a segment stays as it is
-if it is frequent below its parent and differs from its siblings in how many
-bad pages it has; all others become a wildcard.
+if it has enough pages and differs from its siblings in how many bad ones it
+has; all others become a wildcard.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from omnicx.llm.frames import stored
 
 #: Rule (host and path together), verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-LEVELS = 4
-MIN_SHARE = 0.02
+#: A segment with fewer pages never stays apart.
 MIN_PAGES = 20
 #: Standard errors by which a segment's bad share must differ from its siblings' to stay apart from them.
 APART = 2.0
@@ -47,16 +46,17 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """(host, form, template, pages, labelled, bad) for the distinct path forms of (host, form, bad).
 
     `form` is a path whose segments with digits are wildcards already. `bad`
-    is 1 or 0 for a labelled page, else null. The last level takes in all
-    deeper segments.
+    is 1 or 0 for a labelled page, else null. Paths are followed to their last
+    segment, or until so few pages share a template that all below is a wildcard.
     """
     forms = pages.groupBy("host", "form").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"),
                                               F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    tree = stored(forms.withColumn("parts", F.split(F.substr("form", F.lit(2)), "/", LEVELS)).withColumn("template", F.lit("")), "forms")
+    tree = stored(forms.withColumn("parts", F.split(F.substr("form", F.lit(2)), "/", -1)).withColumn("template", F.lit("")), "forms")
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
-    for level in range(LEVELS):
+    done, level = [], 0
+    while not done or not tree.isEmpty():
         tree = tree.withColumn("part", F.get("parts", F.lit(level)))
-        nodes = tree.where("part is not null").groupBy("host", "template", "part").agg(*sums)
+        nodes = tree.groupBy("host", "template", "part").agg(*sums)
         parents = nodes.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "bad")))
         rate = F.expr("try_divide(all_bad, all_labelled)")
         gap = F.abs(F.expr("try_divide(bad, labelled) - try_divide(all_bad - bad, all_labelled - labelled)"))
@@ -64,12 +64,18 @@ def path_templates(pages: DataFrame) -> DataFrame:
         alone = F.col("pages") == F.col("all_pages")
         apart = F.coalesce(gap > APART * error, F.lit(False))
         kept = (nodes.join(parents, ["host", "template"])
-                .where((F.col("pages") >= MIN_PAGES) & (F.col("pages") >= MIN_SHARE * F.col("all_pages")) & (alone | apart))
+                .where((F.col("pages") >= MIN_PAGES) & (alone | apart))
                 .select("host", "template", "part", F.lit(True).alias("own")))
-        segment = F.when(F.col("part").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("own"), F.col("part")).otherwise("*")))
-        tree = stored(tree.join(kept, ["host", "template", "part"], "left")
-                      .withColumn("template", F.concat("template", segment)).drop("part", "own"), "tree")
-    return tree.drop("parts")
+        large = parents.where(F.col("all_pages") >= MIN_PAGES).select("host", "template", F.lit(True).alias("large"))
+        left = F.size("parts") - level
+        segments = (F.when(F.col("large").isNull(), F.repeat(F.lit("/*"), left))
+                    .otherwise(F.concat(F.lit("/"), F.when(F.col("own"), F.col("part")).otherwise("*"))))
+        grown = stored(tree.join(kept, ["host", "template", "part"], "left").join(large, ["host", "template"], "left")
+                       .withColumn("ended", F.col("large").isNull() | (left == 1))
+                       .withColumn("template", F.concat("template", segments)).drop("part", "own", "large"), "tree")
+        done.append(grown.where("ended").drop("parts", "ended"))
+        tree, level = grown.where("not ended").drop("ended"), level + 1
+    return reduce(DataFrame.union, done)
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = RULES,

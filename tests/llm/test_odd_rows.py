@@ -87,3 +87,13 @@ def test_a_changed_word_may_equal_the_one_before(spark):
     rows = [(1, "so so many words stand in this line that both texts have"), (2, "so very many words stand in this line that both texts have")]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: ""}
+
+
+def test_bad_sections_stand_apart_however_small_or_deep(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    good = [f"http://a.example/news/{name(i)}" for i in range(2000)] + [f"http://b.example/a/b/c/d/fine/{name(i)}" for i in range(200)]
+    bad = [f"http://a.example/spam/{name(i)}" for i in range(30)] + [f"http://b.example/a/b/c/d/spam/{name(i)}" for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(good + bad)), "page_id long, url string")
+    labels = pages.selectExpr("page_id", f"int(page_id >= {len(good)}) as bad")
+    blocked = {r.page_id for r in url_templates.judge_urls(pages, labels).where("verdict = 'block'").collect()}
+    assert blocked == set(range(len(good), len(good + bad)))
