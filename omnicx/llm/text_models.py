@@ -9,6 +9,8 @@ scoring looks up once per distinct word and worker.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log2, sqrt
 
@@ -22,6 +24,8 @@ from omnicx.llm.frames import map_texts
 
 SLOTS = 1 << 18
 CACHED_WORDS = 1_000_000
+#: The weights of longer words are not cached: without blanks, a word can be a whole text.
+CACHED_WORD_BYTES = 64
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -29,18 +33,17 @@ def _slot(token: bytes) -> int:
     return xxhash.xxh3_64_intdigest(token) % SLOTS
 
 
-def word_trigrams(word: bytes) -> list[bytes]:
-    """The trigrams of a word's first 64 bytes, with marks for its ends."""
-    framed = b"^" + word[:64] + b"$"
-    return [framed[i:i + 3] for i in range(len(framed) - 2)]
+def word_trigrams(word: bytes) -> Iterator[bytes]:
+    """The trigrams of a word with marks for its ends: as many as it has bytes."""
+    framed = b"^" + word + b"$"
+    return (framed[i:i + 3] for i in range(len(word)))
 
 
 def word_slots(word: bytes, trigrams: bool) -> list[tuple[int, float]]:
     """Slots and values of one word: itself and, if asked for, its character trigrams at a joint value of 1."""
     slots = [(_slot(word.lower()), 1.0)]
     if trigrams:
-        grams = word_trigrams(word)
-        slots += [(_slot(b"3" + g), 1 / len(grams)) for g in grams]
+        slots += [(_slot(b"3" + g), n / len(word)) for g, n in Counter(word_trigrams(word)).items()]
     return slots
 
 
@@ -90,13 +93,13 @@ class WordWeights(dict):
     def __missing__(self, word: bytes) -> float:
         value = float(self.model.weights[_slot(word.lower())])
         if self.model.trigrams:
-            grams = word_trigrams(word)
-            value += sum(map(self.by_trigram.__getitem__, grams)) / len(grams)
-        self[word] = value
+            value += sum(map(self.by_trigram.__getitem__, word_trigrams(word))) / len(word)
+        if len(word) <= CACHED_WORD_BYTES:
+            self[word] = value
         return value
 
     def score(self, text: bytes, words: list[bytes]) -> float:
-        if len(self) > CACHED_WORDS:
+        if max(len(self), len(self.by_trigram)) > CACHED_WORDS:
             self.clear()
             self.by_trigram.clear()
         distinct = set(words)

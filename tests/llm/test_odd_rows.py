@@ -2,9 +2,10 @@
 
 import os
 
+import numpy as np
 import pytest
 
-from omnicx.llm import chunk_dedup, contamination, line_dedup, minhash, packing, personal_data, quality_grades, quality_rules, url_templates, warc
+from omnicx.llm import chunk_dedup, contamination, line_dedup, minhash, packing, personal_data, quality_grades, quality_rules, text_models, url_templates, warc
 
 LONG = "word " * 30_000 + "end"
 PASSAGE = " ".join(f"shared{i}" for i in range(60))
@@ -97,3 +98,13 @@ def test_bad_sections_stand_apart_however_small_or_deep(spark):
     labels = pages.selectExpr("page_id", f"int(page_id >= {len(good)}) as bad")
     blocked = {r.page_id for r in url_templates.judge_urls(pages, labels).where("verdict = 'block'").collect()}
     assert blocked == set(range(len(good), len(good + bad)))
+
+
+def test_all_of_a_long_word_counts():
+    weights = np.zeros(text_models.SLOTS, np.float32)
+    word = "\u6587\u5b57".encode() * 50 + b"xyz"
+    slots = dict(text_models.word_slots(b"xyz", trigrams=True)[1:])
+    weights[list(slots)] = 1
+    cache = text_models.WordWeights(text_models.OrdinalModel(weights, np.zeros(1), trigrams=True))
+    assert cache[word] == pytest.approx(sum(weights[s] * x for s, x in text_models.word_slots(word, trigrams=True)))
+    assert cache[word] > cache[word[:-3]] and word not in cache
