@@ -20,6 +20,9 @@ from omnicx.llm.frames import id_and_text, map_texts, number_filter, passing, st
 
 #: A chunk ends after one word in so many.
 CHUNK_WORDS = 5
+#: So many bytes after a blank, a chunk may also end between characters, after one byte in `CHUNK_BYTES` or fewer.
+UNBROKEN_BYTES = 48
+CHUNK_BYTES = 20
 #: The hash covers this many bytes; it doubles log2 of it times.
 GEAR_BYTES = 16
 #: Shorter repeats stay: they are phrases, not passages.
@@ -36,7 +39,12 @@ def chunk_ends(texts: list[bytes]) -> list[np.ndarray]:
     while width < GEAR_BYTES:
         gear[width:] += gear[:-width] << np.uint32(width)
         width *= 2
-    cuts = np.flatnonzero(((data == 0x20) | (data == 0x0A)) & (gear < np.uint32(2**32 // CHUNK_WORDS))) + 1
+    blank = (data == 0x20) | (data == 0x0A)
+    place = np.arange(len(data), dtype=np.int32)
+    unbroken = place - np.maximum.accumulate(np.where(blank | (data == 0), place, 0)) >= UNBROKEN_BYTES
+    # Bytes 0x80 to 0xBF go on with a character.
+    unbroken[:-1] &= data[1:] & 0xC0 != 0x80
+    cuts = np.flatnonzero(blank & (gear < np.uint32(2**32 // CHUNK_WORDS)) | unbroken & (gear < np.uint32(2**32 // CHUNK_BYTES))) + 1
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes + GEAR_BYTES) - sizes
     first, last = np.searchsorted(cuts, starts, "right"), np.searchsorted(cuts, starts + sizes, "left")

@@ -53,6 +53,14 @@ def test_phrases_known_one_by_one_stay(spark):
     assert got[100] == 0 and got[101] > 400
 
 
+def test_passages_without_blanks_go(spark):
+    # Made-up text: characters in no meaningful order.
+    signs = lambda seed, n: "".join(chr(0x4E00 + (seed + i * i * 7919) % 20000) for i in range(n))
+    rows = [(1, signs(1, 100) + signs(2, 400)), (2, signs(3, 150) + signs(2, 400) + signs(4, 90))]
+    got = {r.doc_id: r for r in chunk_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].removed_chars == 0 and 300 < got[2].removed_chars <= 400
+
+
 def test_lines_one_word_apart_go(spark):
     line = "a line of more than ten words that two documents have"
     rows = [(1, f"{line}\nfirst"), (2, f"second\n{line.replace('two', 'three')}"), (3, line.replace("more ", "")), (4, line.replace("two", "2").replace("ten", "10"))]
