@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicx.llm import chunk_dedup, contamination, line_dedup, minhash, packing, personal_data, quality_grades, quality_rules, url_templates, warc
+from omnicx.llm import (
+    chunk_dedup, contamination, lexical_search, line_dedup, minhash, packing, personal_data, quality_grades, quality_rules, url_templates,
+    vector_dedup, warc, whitening,
+)
 from omnicx.sources.loader import source_path
 
 
@@ -72,3 +75,18 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items."""
     found = contamination.find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
     return found.withColumn("n_items", F.size("items").cast("long")).drop("items", "spans")
+
+
+def vector_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.95 or more, one of each component kept."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 32 strongest components of every embedding, with unit variance and no correlation."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

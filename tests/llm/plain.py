@@ -1,10 +1,13 @@
 """Slow, direct versions of the corpus operators, for comparison on small tables."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -109,3 +112,42 @@ def payloads(rows):
 
 def crc(ids):
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def ranked(docs, items, top=10):
+    """(item, rank, doc, score) with whole numbers throughout."""
+    find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(t))
+    counts = {i: Counter(find(t)) for i, t in docs if find(t)}
+    size = {i: sum(c.values()) for i, c in counts.items()}
+    df = Counter(t for c in counts.values() for t in c)
+    every = sum(size.values())
+    out = set()
+    for item, text in items:
+        scores = []
+        for i, c in counts.items():
+            m = 100 - 90 + (90 * size[i] * len(counts)) // every
+            score = sum(math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * df[t] + 1))) * ((1000000000 * c[t]) // (1000 * c[t] + 8 * m))
+                        for t in set(find(text)) if c[t])
+            if score > 0:
+                scores.append((-score, i))
+        out |= {(item, k, i, -s) for k, (s, i) in enumerate(sorted(scores)[:top], 1)}
+    return out
+
+
+def vector_links(rows, similarity=0.95):
+    """(links, component) per id, from the cosines of all pairs."""
+    usable = {i: np.array(v, float) for i, v in rows if v and None not in v and np.isfinite(np.array(v, float)).all() and any(v)}
+    names = sorted(usable)
+    x = np.stack([usable[i] / np.linalg.norm(usable[i]) for i in names]) if names else np.zeros((0, 1))
+    linked = x @ x.T >= similarity
+    label, count = {i: i for i, _ in rows}, {i: 0 for i, _ in rows}
+    for k, i in enumerate(names):
+        count[i] = int(linked[k].sum()) - 1
+    changed = True
+    while changed:
+        changed = False
+        for k, i in enumerate(names):
+            low = min(label[names[j]] for j in np.flatnonzero(linked[k]))
+            changed |= low < label[i]
+            label[i] = low
+    return {i: (count[i], label[i]) for i in label}
