@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ def range_sorted(df: DataFrame, order: list[Column | str], part: str, at: str) -
     number = F.spark_partition_id()
     placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn(at, F.monotonically_increasing_id() - F.shiftleft(number.cast("long"), 33)).withColumn(part, number))
-    return tables.replace_table(placed, tables.table_path(df.sparkSession, f"sorted-{uuid.uuid4().hex}"))
+    return tables.stored(placed, "sorted")
 
 
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:

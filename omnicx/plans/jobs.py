@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnicx.operators import actions as act
+from omnicx.operators import contacts
 from omnicx.operators import customers as cust
 from omnicx.operators import evaluation as ev
 from omnicx.operators import facts, quality, reports, sampling, web
@@ -569,3 +570,28 @@ def complaint_rate_by_tariff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complaint actions per 1,000 contracts and contracts with any complaint, per tariff and customer segment."""
     src = _src(spark, source_dir)
     return reports.complaint_rate_by_segment(ft.customer_base(src, SPEC), ft.action_links(src, SPEC), SPEC)
+
+
+# --- what follows what in time -------------------------------------------------
+
+def complaint_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each complaint with what was known of its pair before the contact, and whether it came through the web."""
+    src = _src(spark, source_dir)
+    return contacts.complaint_history(ft.action_links(src, SPEC), src.invoices, src.claims, src.web_events, SPEC)
+
+
+def repeat_contact_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of contacts with a further one about the same matter within 30 days, per category and channel."""
+    return contacts.repeat_contact_rate(ft.action_links(_src(spark, source_dir), SPEC), SPEC)
+
+
+def web_topic_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each web topic's visitors with an action of its category within 30 days."""
+    src = _src(spark, source_dir)
+    return contacts.web_topic_conversion(ft.action_links(src, SPEC), src.web_events, SPEC)
+
+
+def call_reduction_by_topic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phone contacts in the 90 days before and after the first visit to each web topic."""
+    src = _src(spark, source_dir)
+    return contacts.call_reduction_by_topic(ft.action_links(src, SPEC), src.web_events, src.interactions, SPEC)

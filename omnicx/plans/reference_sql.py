@@ -320,13 +320,86 @@ FEATURE_TABLE_ORACLES.update({
 })
 
 COMPLAINT_RATE_BY_TARIFF_SQL = f"""WITH {BASE_CTE}, {ACTIONS_CTE}, {ACTION_TABLE_CTE},
-q AS (SELECT cod_cliente, cod_contrato, count(*) AS n FROM action_table
-      WHERE tipo = 'QuejasReclamaciones' GROUP BY cod_cliente, cod_contrato),
-j AS (SELECT b.tip_tarifa_boe, b.cod_segmento_1, coalesce(q.n, 0) AS n
-      FROM base b LEFT JOIN q ON q.cod_cliente = b.cod_cliente AND q.cod_contrato = b.cod_contrato)
-SELECT tip_tarifa_boe, cod_segmento_1, CAST(count(*) AS BIGINT) AS contratos, CAST(sum(n) AS BIGINT) AS quejas,
-       CAST(count(*) FILTER (WHERE n > 0) AS BIGINT) AS contratos_con_queja,
-       CAST(sum(n) AS DOUBLE) * 1000.0 / count(*) AS quejas_por_mil
+j AS (SELECT DISTINCT b.tip_tarifa_boe, b.cod_segmento_1, b.cod_cliente, b.cod_contrato, t.cod_accion_cliente
+      FROM base b LEFT JOIN action_table t ON t.cod_cliente = b.cod_cliente AND t.cod_contrato = b.cod_contrato
+        AND t.tipo = 'QuejasReclamaciones')
+SELECT tip_tarifa_boe, cod_segmento_1, count(DISTINCT (cod_cliente, cod_contrato)) AS contratos,
+       count(DISTINCT cod_accion_cliente) AS quejas,
+       count(DISTINCT (cod_cliente, cod_contrato)) FILTER (WHERE cod_accion_cliente IS NOT NULL) AS contratos_con_queja,
+       count(DISTINCT cod_accion_cliente) * 1000.0::DOUBLE / count(DISTINCT (cod_cliente, cod_contrato)) AS quejas_por_mil
 FROM j GROUP BY tip_tarifa_boe, cod_segmento_1"""
 
 FEATURE_TABLE_ORACLES["complaint_rate_by_tariff"] = COMPLAINT_RATE_BY_TARIFF_SQL
+
+# --- what follows what in time -----------------------------------------------------
+
+_TABLE_CTES = f"{BASE_CTE}, {ACTIONS_CTE}, {ACTION_TABLE_CTE}"
+
+COMPLAINT_HISTORY_SQL = f"""WITH {_TABLE_CTES},
+q AS (SELECT DISTINCT cod_accion_cliente, cod_cliente, cod_contrato, tip_canal, feh_fecha_hora
+      FROM action_table WHERE tipo = 'QuejasReclamaciones'),
+billed AS (
+  SELECT q.cod_cliente, q.cod_contrato, q.feh_fecha_hora, CAST(sum(CAST(i.imp_total_factu * 100 AS HUGEINT)) AS HUGEINT) * 10000 AS s,
+         count(i.imp_total_factu) AS c
+  FROM (SELECT DISTINCT cod_cliente, cod_contrato, feh_fecha_hora FROM q) q
+  JOIN invoices i ON i.cod_cliente = q.cod_cliente AND i.cod_contrato = q.cod_contrato AND i.fec_emision < {_ts_date("q.feh_fecha_hora")}
+  GROUP BY ALL)
+SELECT q.cod_accion_cliente, q.cod_cliente, q.cod_contrato, q.tip_canal, q.feh_fecha_hora,
+  CASE WHEN b.c > 0 THEN CAST(CAST(sign(b.s) * ((2 * abs(b.s) + b.c) // (2 * b.c)) AS DECIMAL(28, 0)) * CAST(0.000001 AS DECIMAL(7, 6))
+                              AS DECIMAL(22, 6)) END AS importe_medio,
+  (SELECT count(DISTINCT num_reclamacion) FROM claims x WHERE x.cod_cliente = q.cod_cliente AND x.cod_contrato = q.cod_contrato
+     AND epoch_us(x.fec_reclamacion) < epoch_us(q.feh_fecha_hora)) AS reclamaciones,
+  (SELECT count(DISTINCT session_id) FROM web_events x WHERE x.cliente = q.cod_cliente AND x.contrato = q.cod_contrato
+     AND x.fecha_evento * 1000 < epoch_us(q.feh_fecha_hora)) AS sesiones,
+  (SELECT count(DISTINCT x.cod_accion_cliente) FROM q x WHERE x.cod_cliente = q.cod_cliente AND x.cod_contrato = q.cod_contrato
+     AND x.feh_fecha_hora < q.feh_fecha_hora) AS quejas_previas,
+  CAST(q.tip_canal = 'WE' AS DOUBLE) AS label
+FROM q LEFT JOIN billed b ON b.cod_cliente = q.cod_cliente AND b.cod_contrato = q.cod_contrato AND b.feh_fecha_hora = q.feh_fecha_hora"""
+
+REPEAT_CONTACT_RATE_SQL = f"""WITH {_TABLE_CTES},
+c AS (SELECT cod_cliente, tipo, cod_interac_cli, tip_canal, feh_fecha_hora, bool_or(cod_llamada IS NOT NULL) AS phone
+      FROM action_table WHERE tipo <> '' GROUP BY ALL),
+f AS (SELECT c.tipo, c.tip_canal,
+        EXISTS (SELECT 1 FROM c n WHERE n.cod_cliente = c.cod_cliente AND n.tipo = c.tipo AND n.cod_interac_cli <> c.cod_interac_cli
+                AND n.feh_fecha_hora > c.feh_fecha_hora AND n.feh_fecha_hora <= c.feh_fecha_hora + INTERVAL 720 HOUR) AS again,
+        EXISTS (SELECT 1 FROM c n WHERE n.cod_cliente = c.cod_cliente AND n.tipo = c.tipo AND n.cod_interac_cli <> c.cod_interac_cli
+                AND n.phone AND n.feh_fecha_hora > c.feh_fecha_hora AND n.feh_fecha_hora <= c.feh_fecha_hora + INTERVAL 720 HOUR) AS by_phone
+      FROM c)
+SELECT tipo, tip_canal, count(*) AS contactos, count(*) FILTER (WHERE again) AS repetidos,
+       count(*) FILTER (WHERE by_phone) AS repetidos_telefono, CAST(count(*) FILTER (WHERE again) AS DOUBLE) / count(*) AS tasa
+FROM f GROUP BY tipo, tip_canal"""
+
+WEB_TOPIC_CONVERSION_SQL = f"""WITH {_TABLE_CTES},
+topics(tema, tipo) AS (VALUES ('facturaelectronica', 'FacturaElectronica'), ('cuentabancaria', 'CambioCuenta'), ('potencia', 'CambioPotencia'),
+  ('quejas', 'QuejasReclamaciones'), ('certificado', 'CertificadoE'), ('colaboracionAECC', 'JuntosContraElCancer')),
+hits AS (SELECT DISTINCT t.tema, t.tipo, w.cliente, w.contrato, w.fecha_evento * 1000 AS h
+         FROM web_events w JOIN topics t ON strpos(w.url, t.tema) > 0 WHERE w.contrato IS NOT NULL),
+done AS (SELECT DISTINCT h.tema, h.cliente, h.contrato FROM hits h JOIN action_table a
+         ON a.cod_cliente = h.cliente AND a.cod_contrato = h.contrato AND a.tipo = h.tipo
+         AND epoch_us(a.feh_fecha_hora) > h.h AND epoch_us(a.feh_fecha_hora) <= h.h + 2592000000000),
+v AS (SELECT tema, count(DISTINCT (cliente, contrato)) AS n FROM hits GROUP BY tema),
+d AS (SELECT tema, count(*) AS n FROM done GROUP BY tema)
+SELECT t.tema, t.tipo, coalesce(v.n, 0) AS visitantes, coalesce(d.n, 0) AS convertidos, CAST(coalesce(d.n, 0) AS DOUBLE) / v.n AS tasa
+FROM topics t LEFT JOIN v USING (tema) LEFT JOIN d USING (tema)"""
+
+CALL_REDUCTION_SQL = f"""WITH {_TABLE_CTES},
+topics(tema, marker) AS (VALUES {", ".join(f"('{name}', '{marker}')" for name, marker in WEB_TOPICS)}),
+p AS (SELECT min(epoch_us(feh_fecha_hora)) AS low, max(epoch_us(feh_fecha_hora)) AS high FROM interactions),
+first_visit AS (SELECT t.tema, w.cliente, min(w.fecha_evento) * 1000 AS v FROM web_events w JOIN topics t ON strpos(w.url, t.marker) > 0
+                GROUP BY t.tema, w.cliente),
+f AS (SELECT first_visit.* FROM first_visit, p WHERE v >= low + 7776000000000 AND v <= high - 7776000000000),
+calls AS (SELECT DISTINCT cod_cliente, cod_interac_cli, epoch_us(feh_fecha_hora) AS c FROM action_table WHERE cod_llamada IS NOT NULL),
+n AS (SELECT f.tema, count(DISTINCT (f.cliente, c.cod_interac_cli)) FILTER (WHERE c.c >= f.v - 7776000000000 AND c.c < f.v) AS a,
+             count(DISTINCT (f.cliente, c.cod_interac_cli)) FILTER (WHERE c.c >= f.v AND c.c < f.v + 7776000000000) AS b,
+             count(DISTINCT f.cliente) AS k
+      FROM f LEFT JOIN calls c ON c.cod_cliente = f.cliente GROUP BY f.tema)
+SELECT t.tema, coalesce(n.k, 0) AS clientes, coalesce(n.a, 0) AS llamadas_antes, coalesce(n.b, 0) AS llamadas_despues,
+       CASE WHEN n.a > 0 THEN CAST(n.b - n.a AS DOUBLE) / n.a END AS variacion
+FROM topics t LEFT JOIN n USING (tema)"""
+
+FEATURE_TABLE_ORACLES.update({
+    "complaint_history_features": COMPLAINT_HISTORY_SQL,
+    "repeat_contact_rate": REPEAT_CONTACT_RATE_SQL,
+    "web_topic_conversion": WEB_TOPIC_CONVERSION_SQL,
+    "call_reduction_by_topic": CALL_REDUCTION_SQL,
+})

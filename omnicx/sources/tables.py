@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,3 +64,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to the Parquet table at `path`, creating it if absent."""
     df.write.mode("append").format("parquet").save(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to a new folder under the work folder and read back, so that nothing upstream is computed twice."""
+    path = os.path.join(work_dir(df.sparkSession), "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

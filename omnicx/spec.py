@@ -28,6 +28,16 @@ WEB_TOPICS: tuple[tuple[str, str], ...] = (
     ("lecturaconsumo", "lecturacontador"),
 )
 
+# Web topics whose matter is also a category of CRM actions.
+TOPIC_CATEGORIES: tuple[tuple[str, str], ...] = (
+    ("facturaelectronica", "FacturaElectronica"),
+    ("cuentabancaria", "CambioCuenta"),
+    ("potencia", "CambioPotencia"),
+    ("quejas", "QuejasReclamaciones"),
+    ("certificado", "CertificadoE"),
+    ("colaboracionAECC", "JuntosContraElCancer"),
+)
+
 # CRM action taxonomy: category -> subtype codes (compared after trimming,
 # exactly and case-sensitively). No code belongs to two categories.
 ACTION_TAXONOMY: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -98,6 +108,7 @@ class FeatureSpec:
     contract_entity: str = "T-CONTRATO"
     no_date_ms: int = NO_DATE_MS
     topics: tuple[tuple[str, str], ...] = WEB_TOPICS
+    topic_categories: tuple[tuple[str, str], ...] = TOPIC_CATEGORIES
     taxonomy: tuple[tuple[str, tuple[str, ...]], ...] = ACTION_TAXONOMY
     channel_order: tuple[str, ...] = CHANNEL_COLUMN_ORDER
     export_cap: int = 1_000_000
