@@ -40,3 +40,17 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
     return (rows.join(F.broadcast(offsets_before(counts, part, "rows")), part)
             .withColumn(name, F.col("before_rows") + F.col(at)).select(*df.columns, name))
+
+
+def with_rank(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
+    """`df` with each row's rank by falling `value`: equal values share one, the following are skipped, NULL has none.
+
+    Only the distinct values are put in order, each with its number of rows.
+    """
+    part, at = f"{name}_part", f"{name}_at"
+    values = range_sorted(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("rows")), [F.desc(value)], part, at)
+    before = offsets_before(values.groupBy(part).agg(F.sum("rows").alias("rows")), part, "rows")
+    higher = Window.partitionBy(part).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (values.withColumn("higher", F.coalesce(F.sum("rows").over(higher), F.lit(0))).join(F.broadcast(before), part)
+             .select(value, (F.col("before_rows") + F.col("higher") + 1).alias(name)))
+    return df.join(ranks, value, "left").select(*df.columns, name)

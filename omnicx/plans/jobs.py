@@ -24,8 +24,8 @@ from omnicx.operators import customers as cust
 from omnicx.operators import evaluation as ev
 from omnicx.operators import facts, quality, reports, sampling, web
 from omnicx.operators import features as feat
+from omnicx.plans import campaigns, modeling, pipeline, segments
 from omnicx.plans import datasets as ds
-from omnicx.plans import modeling, pipeline
 from omnicx.plans import feature_tables as ft
 from omnicx.sources import delimited, tables
 from omnicx.sources.loader import Sources
@@ -595,3 +595,17 @@ def call_reduction_by_topic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Phone contacts in the 90 days before and after the first visit to each web topic."""
     src = _src(spark, source_dir)
     return contacts.call_reduction_by_topic(ft.action_links(src, SPEC), src.web_events, src.interactions, SPEC)
+
+
+# --- segments and campaigns ------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five segments of customer-contract pairs by claims, web sessions, web actions and other actions."""
+    return segments.customer_segments(ft.customer_table(_src(spark, source_dir), SPEC), SPEC)
+
+
+def ebilling_campaign_ranking(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Contracts still billed on paper, ranked by the best e-billing model; all others come along without a rank."""
+    table = ft.customer_table(_src(spark, source_dir), SPEC)
+    ranked = campaigns.ebilling_ranking(table, _model_dir(spark, source_dir), 150_000, seed, SPEC)
+    return pipeline.replace_current(ranked, "ebilling_campaign_ranking")
