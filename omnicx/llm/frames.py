@@ -6,8 +6,10 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omnicx.sources.tables import work_dir
@@ -71,6 +73,20 @@ def passing(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
 
+def may_be_in(number: Column, numbers: DataFrame) -> Column:
+    """Whether `number` is in the only column of `numbers`, or by chance for some others; false for null.
+
+    Long texts that have no partner in an exact join stay where they are if
+    this condition comes first. Only the numbers go to the Python workers.
+    """
+    bits = numbers.sparkSession.sparkContext.broadcast(number_filter(numbers))
+
+    @F.pandas_udf("boolean")
+    def met(ids: pd.Series) -> pd.Series:
+        return pd.Series(passing(ids.to_numpy(np.int64), bits.value))
+    return number.isNotNull() & met(F.coalesce(number, F.lit(0)))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `df` has it."""
     taken = {c.lower() for c in df.columns}
@@ -108,8 +124,16 @@ _BUILT: dict[str, tuple] = {}
 
 
 def built_once(source: object, build: Callable):
-    """`build(source)`, kept between the tasks of a worker until another source comes."""
+    """`build(source)`, kept between the tasks of a worker until another source comes.
+
+    What other stages built goes first, so that the caches of a long pipeline
+    never lie in a worker side by side.
+    """
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    for name in [k for k, (_, _, used) in _BUILT.items() if used != stage and k != build.__qualname__]:
+        del _BUILT[name]
     known = _BUILT.get(build.__qualname__)
-    if known is None or (known[0] is not source):
-        _BUILT[build.__qualname__] = known = (source, build(source))
-    return known[1]
+    built = known[1] if known and known[0] is source else build(source)
+    _BUILT[build.__qualname__] = (source, built, stage)
+    return built

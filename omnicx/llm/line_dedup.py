@@ -16,11 +16,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicx.llm.frames import free_name, id_and_text, map_texts, slices, stored
+from omnicx.llm.frames import free_name, id_and_text, map_texts, may_be_in, slices, stored
 from omnicx.llm.minhash import mixed, word_hashes
 
-#: From this length on, lines also count as equal with one word edited, at most a tenth of them.
-MIN_NEAR_WORDS = 10
+#: Lines of at least so many words also count as equal with one word edited: at most a tenth of them.
+WORDS_PER_EDIT = 10
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -52,7 +52,7 @@ def variants(words: list[bytes], hashes) -> tuple[np.ndarray, np.ndarray]:
     return mixed(np.concatenate((sums[-1:], without))).view(np.int64), np.arange(-1, len(h), dtype=np.int32)
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
+def document_lines(docs: DataFrame, words_per_edit: int) -> DataFrame:
     """(doc_id, line_no, line, again, halves) of lines with words; `again` if the document had it before."""
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
         found: list[tuple] = []
@@ -62,7 +62,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
                 words = line.split()
                 if words:
                     key = _hash(words)
-                    halves = half_keys(words) if len(words) >= MIN_NEAR_WORDS and key not in seen else []
+                    halves = half_keys(words) if len(words) >= max(2, words_per_edit) and key not in seen else []
                     found.append((doc_id, line_no, key, key in seen, halves))
                     seen.add(key)
         doc, no, key, again, halves = zip(*found, strict=True) if found else ((),) * 5
@@ -94,44 +94,57 @@ def line_variants(docs: DataFrame, firsts: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array(doc_ids), "line_no": pa.array(line_nos.astype(np.int32)), "line": pa.array(lines),
                         "key": pa.array(np.concatenate(keys)), "place": pa.array(np.concatenate(places))})
-    return docs.join(firsts, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+    # The lists grow with the corpus, so they are never sent to every executor: both sides are shuffled at any size.
+    likely = docs.where(may_be_in(docs["doc_id"], firsts.select("doc_id")))
+    return likely.join(firsts.hint("merge"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         run, "doc_id long, line_no int, line long, key long, place int")
 
 
+def after_a_close_line(posted: DataFrame, others: DataFrame) -> DataFrame:
+    """The `line` hashes of `posted` with an earlier line of `others` one word edit away."""
+    by_place = others.groupBy("key", "place").agg(F.min("first").alias("same_place"))
+    by_key = by_place.groupBy("key").agg(F.min("same_place").alias("any"), F.min(F.when(F.col("place") < 0, F.col("same_place"))).alias("whole"))
+    bounds = posted.join(by_key, "key").join(by_place, ["key", "place"], "left")
+    return bounds.where("first > if(place < 0, any, least(same_place, whole))").select("line").distinct()
+
+
 def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `line` hashes of lines one word edit away from a line that comes earlier."""
+    """The `line` hashes of lines one word edit away from an earlier line that stays."""
     fresh = lines.where("not again and size(halves) > 0").select("doc_id", "line_no", "line", F.explode("halves").alias("half"))
     shared = fresh.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half")
     # Lines are told apart by their first place: the document's id, then the line's number.
     order = (F.col("doc_id").cast("decimal(38,0)") * 10**10 + F.col("line_no")).cast("decimal(38,0)")
     places = fresh.join(shared, "half").groupBy("line").agg(F.min(order).alias("first")).select(
         F.floor(F.col("first") / 10**10).cast("long").alias("doc_id"), F.expr("cast(pmod(first, 10000000000) as int)").alias("line_no"), "line")
-    # Stored lists have a known size: the planner moves the texts only where a list is too large to send out.
     firsts = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted")), "firsts")
     posted = stored(line_variants(docs, firsts).select("line", "key", "place", order.alias("first")), "variants")
     # Most variants belong to one line alone; only the others go on.
     met = posted.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("key")
     posted = stored(posted.join(met, "key"), "met")
-    by_place = posted.groupBy("key", "place").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    by_key = by_place.groupBy("key").agg(F.min("low").alias("any"), F.min(F.when(F.col("place") < 0, F.col("low"))).alias("whole"))
-    bounds = (by_place.join(by_key, "key").withColumn("bound", F.expr("if(place < 0, any, least(low, whole))"))
-              .where("bound < high").select("key", "place", "bound"))
-    return posted.join(bounds, ["key", "place"]).where("first > bound").select("line").distinct()
-
-
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    dropped = posted.select("line").limit(0)
+    while True:
+        # A line stays if no open line before it is close; then the lines close to it go, and the rest is looked at again.
+        waiting = stored(after_a_close_line(posted, posted), "waiting")
+        if waiting.isEmpty():
+            return dropped
+        behind = posted.join(waiting, "line", "left_semi")
+        gone = stored(after_a_close_line(behind, posted.join(waiting, "line", "left_anti")), "gone")
+        dropped = dropped.union(gone)
+        posted = stored(behind.join(gone, "line", "left_anti"), "open")
+
+
+def remove_repeated_lines(docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with its columns, each text without the lines that come earlier in the table, and `removed_lines`.
 
     Earlier means a smaller id, then a smaller line number. Lines are equal if
-    their words are; from `MIN_NEAR_WORDS` words on, one word may be changed,
-    added or left out. A line is dropped even if the earlier one like it is
-    itself dropped for a third. Blank lines stay.
+    their words are. From `words_per_edit` words on, one word may be changed,
+    added or left out, compared with a line that itself stays. Blank lines stay.
     Null texts stay null; rows without an id stay whole; rows that share an id
     count as one document and lose the same line numbers. A column named
     `removed_lines` is replaced; an empty table gives an empty result.
     """
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null and text is not null")
-    lines = stored(document_lines(texts), "document-lines")
+    lines = stored(document_lines(texts, words_per_edit), "document-lines")
     repeated = (lines.groupBy("line").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max("again").alias("again"))
                 .where("owner < last or again").select("line", "owner"))
     near = near_lines(texts, lines).withColumn("near", F.lit(True))
@@ -139,10 +152,15 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .where("near or again or doc_id > owner"))
     key, nos = free_name(docs, "dropped_id"), free_name(docs, "dropped_nos")
     by_doc = stored(dropped.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line_no").alias(nos)), "dropped")
-    joined = docs.drop("removed_lines").join(by_doc, docs[id_col].cast("long") == F.col(key), "left").drop(key)
+    docs = docs.drop("removed_lines")
+    number = docs[id_col].cast("long")
+    # Texts that lose no line stay where they are.
+    likely = F.coalesce(may_be_in(number, by_doc.select(key)), F.lit(False))
+    joined = docs.where(likely).join(by_doc.hint("merge"), number == F.col(key), "left").drop(key)
     # The lines that stay, with their numbers counted from 0 as above.
     kept = F.filter(F.transform(F.split(F.col(text_col), "\n", -1), lambda x, i: F.struct(i.alias("i"), x.alias("x"))),
                     lambda s: ~F.array_contains(nos, s["i"]))
     text = F.when(F.col(nos).isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda s: s["x"]), "\n"))
-    return (joined.withColumn(text_col, text).withColumn("removed_lines", F.coalesce(F.size(nos), F.lit(0)))
-            .select(*docs.drop("removed_lines").columns, F.greatest("removed_lines", F.lit(0)).alias("removed_lines")))
+    shorter = (joined.withColumn(text_col, text).withColumn("removed_lines", F.coalesce(F.size(nos), F.lit(0)))
+               .select(*docs.columns, F.greatest("removed_lines", F.lit(0)).alias("removed_lines")))
+    return shorter.union(docs.where(~likely).withColumn("removed_lines", F.lit(0)))

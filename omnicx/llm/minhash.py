@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from omnicx.llm.frames import connected_components, id_and_text, map_texts, stored
+from omnicx.llm.frames import built_once, connected_components, id_and_text, map_texts, may_be_in, stored
 
 COORDINATES = 24
 MATCHES = 9
@@ -46,14 +46,16 @@ class WordHashes(dict):
         return value
 
 
-_HASHES = WordHashes()
+def _no_words(_: object) -> WordHashes:
+    return WordHashes()
 
 
 def word_hashes() -> WordHashes:
     """The worker's cache, emptied when it has grown large."""
-    if len(_HASHES) > CACHED_WORDS:
-        _HASHES.clear()
-    return _HASHES
+    hashes = built_once(None, _no_words)
+    if len(hashes) > CACHED_WORDS:
+        hashes.clear()
+    return hashes
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -94,17 +96,13 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, digest, grams) of (doc_id, text).
-
-    `grams` holds the shingles as 32-bit values: enough to compare two sets
-    (an accidental match has odds of about 1 in 50,000 for a pair of average length).
-    """
+    """(doc_id, digest, grams) of (doc_id, text); `grams` holds the hashes of all shingles."""
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
         hashes = word_hashes()
         sets = [shingle_hashes(t.lower().split(), hashes, shingle_words) for t in texts]
-        grams = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets]
-        return {"doc_id": pa.array(ids, pa.int64()), "digest": _digests(sets), "grams": pa.array(grams, pa.list_(pa.int32()))}
-    return map_texts(docs, "doc_id long, digest binary, grams array<int>", rows)
+        return {"doc_id": pa.array(ids, pa.int64()), "digest": _digests(sets),
+                "grams": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
+    return map_texts(docs, "doc_id long, digest binary, grams array<long>", rows)
 
 
 def _digests(sets: list[np.ndarray]) -> pa.Array:
@@ -212,7 +210,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .where(F.col("lists") >= MATCHES).select("id", "weight"))
     partnered = stored(weights.join(classes, "id"), "partnered")
     # Whole sets are needed only of documents that share enough lists with others.
-    compared = shingle_sets(docs.join(partnered.select("doc_id"), "doc_id", "left_semi"), shingle_words)
+    likely = docs.where(may_be_in(docs["doc_id"], partnered.select("doc_id")))
+    compared = shingle_sets(likely.join(partnered.select("doc_id"), "doc_id", "left_semi"), shingle_words)
     sets = stored(compared.withColumn("id", F.xxhash64("digest")).join(partnered.select("id", "doc_id", "n", "weight"), ["id", "doc_id"])
                   .select("id", "n", "weight", "grams"), "sets")
     pairs = stored(head_pairs(partnered.select("id", "weight", F.posexplode("signature").alias("i", "value")).select(

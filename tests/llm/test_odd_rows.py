@@ -116,3 +116,34 @@ def test_all_of_a_long_word_counts():
     cache = text_models.WordWeights(text_models.OrdinalModel(weights, np.zeros(1), trigrams=True))
     assert cache[word] == pytest.approx(sum(weights[s] * x for s, x in text_models.word_slots(word, trigrams=True)))
     assert cache[word] > cache[word[:-3]] and word not in cache
+
+
+def test_a_line_goes_only_for_one_that_stays(spark):
+    words = [f"word{i}" for i in range(12)]
+    rows = [(k, " ".join([*(f"new{i}" for i in range(k)), *words[k:]])) for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    # Each line is one word from the next, so every other one stays.
+    assert got == {k: "" if k % 2 else text for k, text in rows}
+
+
+def test_the_shortest_line_with_an_edit_is_a_parameter(spark):
+    docs = spark.createDataFrame([(1, "eight words are in this line of one"), (2, "eight words are in this line of two")], "doc_id long, text string")
+    removed = lambda **given: [r.removed_lines for r in line_dedup.remove_repeated_lines(docs, **given).orderBy("doc_id").collect()]
+    assert removed() == removed(words_per_edit=9) == [0, 0] and removed(words_per_edit=8) == [0, 1]
+
+
+def test_lines_left_equal_the_direct_rule(spark):
+    rng = np.random.default_rng(4)
+    lines = [[f"w{x}" for x in rng.integers(0, 3, rng.integers(5, 8))] for _ in range(90)]
+    docs = [(i, "\n".join(" ".join(x) for x in lines[3 * i:3 * i + 3])) for i in range(30)]
+
+    def near(a, b):
+        shorter = lambda w: {tuple(w[:i] + w[i + 1:]) for i in range(len(w))}
+        return a == b or tuple(a) in shorter(b) or tuple(b) in shorter(a) or len(a) == len(b) and sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    stay = []
+    for i, line in enumerate(lines):
+        if not any(near(line, lines[j]) for j in stay):
+            stay.append(i)
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), words_per_edit=5).collect()
+    assert {r.doc_id: r.text for r in found} == {i: "\n".join(" ".join(lines[j]) for j in stay if j // 3 == i) for i in range(30)}
