@@ -20,6 +20,8 @@ only lists of rare shingles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -95,14 +97,22 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(docs, "doc_id long, n_shingles long, digest binary, signature array<long>", rows)
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, digest, grams) of (doc_id, text); `grams` holds the hashes of all shingles."""
+def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> DataFrame:
+    """(doc_id, digest, grams) of (doc_id, text).
+
+    `grams` holds the hashes of all shingles if `whole`, else their upper 32
+    bits: half the data, and enough to compare two sets unless they are very
+    long or the decision is close.
+    """
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
         hashes = word_hashes()
         sets = [shingle_hashes(t.lower().split(), hashes, shingle_words) for t in texts]
-        return {"doc_id": pa.array(ids, pa.int64()), "digest": _digests(sets),
-                "grams": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
-    return map_texts(docs, "doc_id long, digest binary, grams array<long>", rows)
+        if whole:
+            grams = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+        else:
+            grams = pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets], pa.list_(pa.int32()))
+        return {"doc_id": pa.array(ids, pa.int64()), "digest": _digests(sets), "grams": grams}
+    return map_texts(docs, f"doc_id long, digest binary, grams array<{'long' if whole else 'int'}>", rows)
 
 
 def _digests(sets: list[np.ndarray]) -> pa.Array:
@@ -143,6 +153,26 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        F.array_except("grams", "head_grams").alias("rest"))
 
 
+def _decided(compared: DataFrame, docs: DataFrame, doc_ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """`compared` with whole hashes deciding where accidental matches of 32 bits could tip the scales.
+
+    Two sets have about n n' / 2^32 such matches; sixteen times as many are allowed for.
+    """
+    slack = F.expr(f"(n * head_n) div {1 << 28}")
+    distance = F.abs(F.col("shared") * (100 + percent) - (F.col("n") + F.col("head_n")) * percent)
+    close = compared.where((slack > 0) & (distance <= slack * (100 + percent))).select("family", "head", "id", "n", "head_n")
+    if close.isEmpty():
+        return compared
+    wanted = doc_ids.join(close.select("id").union(close.select("head")).distinct(), "id", "left_semi").select("id", "doc_id")
+    texts = docs.where(may_be_in(docs["doc_id"], wanted.select("doc_id"))).join(wanted.select("doc_id"), "doc_id", "left_semi")
+    whole = shingle_sets(texts, shingle_words, whole=True).withColumn("id", F.xxhash64("digest"))
+    whole = stored(whole.join(wanted, ["id", "doc_id"]).dropDuplicates(["id"]).select("id", "grams"), "whole-sets")
+    shared = F.size(F.array_intersect("grams", "head_grams"))
+    exact = (close.join(whole, "id").join(whole.select(F.col("id").alias("head"), F.col("grams").alias("head_grams")), "head")
+             .select("family", "head", "id", (shared * 100 >= (F.col("n") + F.col("head_n") - shared) * percent).alias("surely")))
+    return stored(compared.join(exact, ["family", "head", "id"], "left").withColumn("linked", F.coalesce("surely", "linked")).drop("surely"), "decided")
+
+
 def _next_postings(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Postings under shingles that the head lacks, for heads whose members aren't all connected yet.
 
@@ -168,14 +198,15 @@ def _next_postings(compared: DataFrame, components: DataFrame, percent: int) ->
     return by_gram.union(by_size)
 
 
-def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_links(pairs: DataFrame, sets: DataFrame, percent: int, decided: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links (a, b) that connect all documents of `sets` (id, n, weight, grams) whose sets are `percent` % alike.
 
-    `pairs` (family, head, id) compares the members of the first posting lists with their heads.
+    `pairs` (family, head, id) compares the members of the first posting lists with their heads;
+    `decided` settles the comparisons that 32-bit shingles leave open.
     """
     found = None
     for step in range(HEAD_ROUNDS + 1):
-        compared = stored(_compared(pairs, sets, percent), "compared")
+        compared = decided(stored(_compared(pairs, sets, percent), "compared"))
         links = compared.where("linked").select(F.col("id").alias("a"), F.col("head").alias("b"))
         found = links if found is None else found.union(links)
         if step == HEAD_ROUNDS or compared.isEmpty():
@@ -217,7 +248,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     pairs = stored(head_pairs(partnered.select("id", "weight", F.posexplode("signature").alias("i", "value")).select(
         F.lit(0).cast("long").alias("family"), F.xxhash64("i", "value").alias("key"), "id", "weight",
         F.col("id").alias("component"), F.lit(MATCHES).alias("need"))), "pairs")
-    links = similar_links(pairs, sets, percent)
+    links = similar_links(pairs, sets, percent, lambda found: _decided(found, docs, partnered, shingle_words, percent))
     a, b = (classes.select(F.col("id").alias(c), F.col("doc_id").alias(f"doc_{c}")) for c in "ab")
     between = links.join(a, "a").join(b, "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
     copies = (usable.select("id", F.col("doc_id").alias("a"))

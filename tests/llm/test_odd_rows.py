@@ -147,3 +147,12 @@ def test_lines_left_equal_the_direct_rule(spark):
             stay.append(i)
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), words_per_edit=5).collect()
     assert {r.doc_id: r.text for r in found} == {i: "\n".join(" ".join(lines[j]) for j in stay if j // 3 == i) for i in range(30)}
+
+
+def test_long_texts_are_linked_exactly_from_the_limit_on(spark):
+    text = lambda *spans: " ".join(f"{i:x}" for a, b in spans for i in range(a, b))
+    # 170,000 of 200,000 words are shared, then one fewer of as many.
+    rows = [(1, text((0, 185_000))), (2, text((15_000, 200_000))), (3, text((500_000, 685_000))), (4, text((515_001, 700_000)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs, shingle_words=1, percent=85).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4}
