@@ -135,15 +135,14 @@ def refresh(spark: SparkSession, source_dir: str, table_path: str, since: dt.dat
     """Bring the stored customer table up to date with changes dated on or after `since`."""
     src = Sources(spark, source_dir)
     keys = list(spec.keys)
-    # Read the stored digests once, before any bucket of the table is rewritten.
-    stored = merge.read_table(spark, table_path).select(*keys, BASE_DIGEST).checkpoint()
+    stored = merge.stored_rows(spark, table_path, keys).select(*keys, BASE_DIGEST).checkpoint()
     touched, removed = changed_pairs(src, since, stored, spec)
     touched = touched.checkpoint()
     part = restricted_sources(src, touched, spec)
     rows = ft.customer_table(part, spec).join(base_digest(ft.customer_base(part, spec)), keys, "inner")
     merge.upsert(spark, table_path, rows, keys)
     if removed is not None:
-        merge.delete_keys(spark, table_path, removed.checkpoint(), keys)
+        merge.delete_keys(table_path, removed, keys)
     done = spark.createDataFrame([(since, dt.datetime.now(dt.timezone.utc))], "desde date, fecha timestamp")
     done.write.mode("append").parquet(os.path.join(os.path.dirname(table_path), "refreshes"))
-    return merge.read_table(spark, table_path).drop(BASE_DIGEST)
+    return merge.stored_rows(spark, table_path, keys).drop(BASE_DIGEST)

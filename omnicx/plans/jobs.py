@@ -32,6 +32,7 @@ from omnicx.sources.loader import Sources
 from omnicx.sources.schemas import FEATURE_SOURCES
 from omnicx.spec import DEFAULT_SPEC
 from omnicx.streaming import jobs as streams
+from omnicx.streaming import merge
 
 SPEC = DEFAULT_SPEC
 
@@ -127,8 +128,11 @@ def build_action_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_action_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current version of every action id after merging all daily loads."""
-    return act.latest_action_versions(_src(spark, source_dir).actions)
+    """The current version of every action id: the loads are merged into a table keyed by it."""
+    loads = _src(spark, source_dir).actions
+    table = os.path.join(streams.stream_folder(spark, "latest_actions", source_dir), "result")
+    streams.merge_action_loads(spark, table, loads)
+    return merge.read_table(spark, table, ["cod_accion_cliente"], loads.schema)
 
 
 def action_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Sources are read with `readStream` in file order. Each job keeps its
 progress (and any aggregation state) in a checkpoint folder, so a stopped
 job restarts where it left off without losing or double-counting rows, and
-writes its result into a keyed table updated in place (see `merge`). No row
+merges its result into a keyed table (see `merge`). No row
 is dropped for lateness: the aggregations have no watermark, so a late row
 updates the group it belongs to.
 
@@ -33,7 +33,7 @@ from omnicx.streaming import merge
 
 
 # Version of the on-disk layout of stream state and result tables.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -85,13 +85,13 @@ def web_topic_activity(spark: SparkSession, source_dir: str, spec: FeatureSpec =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge.upsert(spark, sessions, batch, member_keys, bucket_keys=group_keys)
-        touched = merge.rows_for_keys(spark, sessions, batch, group_keys)
+        touched = merge.rows_for_keys(spark, sessions, batch, group_keys, member_keys)
         recount = touched.groupBy(*group_keys).agg(
             F.count("session_id").alias("sesiones"), F.min("mn").alias("min_evento"), F.max("mx").alias("max_evento"))
         merge.upsert(spark, result, recount, group_keys)
 
     run_to_end(per_session, folder, handle, "update")
-    return merge.read_table(spark, result).select(*group_keys, "sesiones", "min_evento", "max_evento")
+    return merge.read_table(spark, result, group_keys, f"{ck} long, {kk} long, tema string, sesiones long, min_evento long, max_evento long")
 
 
 def daily_sessions(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -105,12 +105,12 @@ def daily_sessions(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEF
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge.upsert(spark, sessions, batch, member_keys, bucket_keys=group_keys)
-        touched = merge.rows_for_keys(spark, sessions, batch, group_keys)
+        touched = merge.rows_for_keys(spark, sessions, batch, group_keys, member_keys)
         merge.upsert(spark, result, touched.groupBy(*group_keys).agg(F.count("session_id").alias("sesiones")),
                      group_keys)
 
     run_to_end(members, folder, handle, "update")
-    return merge.read_table(spark, result).select(
+    return merge.read_table(spark, result, group_keys, f"{ck} long, {kk} long, dia date, sesiones long").select(
         ck, kk, F.year("dia").alias("year"), F.month("dia").alias("month"), F.dayofmonth("dia").alias("day"),
         "sesiones")
 
@@ -127,7 +127,7 @@ def invoice_means(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFA
     means = (read_stream(spark, source_dir, "invoices").groupBy(*keys)
              .agg(F.avg("imp_total_factu").alias("importe_medio")))
     run_to_end(means, folder, lambda batch, _: merge.upsert(spark, result, batch, keys), "update")
-    return merge.read_table(spark, result).select(*keys, "importe_medio")
+    return merge.read_table(spark, result, keys, f"{keys[0]} long, {keys[1]} long, importe_medio decimal(22,6)")
 
 
 def row_digest(cols: list[str]):
@@ -135,25 +135,22 @@ def row_digest(cols: list[str]):
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return act.latest_action_versions(rows)
+def merge_action_loads(spark: SparkSession, path: str, loads: DataFrame) -> None:
+    """Merge action loads, in any order, into a table that holds each action's current version."""
+    keys = ["cod_accion_cliente"]
+    candidates = act.latest_action_versions(loads)
+    known = merge.rows_for_keys(spark, path, candidates, keys, keys)
+    merged = candidates if known is None else act.latest_action_versions(known.select(*candidates.columns).unionByName(candidates))
+    merge.upsert(spark, path, merged, keys)
 
 
 def action_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     """A table keyed by action id that always holds each action's current version."""
     folder = stream_folder(spark, "action_upserts", source_dir)
     result = os.path.join(folder, "result")
-    keys = ["cod_accion_cliente"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = _latest(batch)
-        stored = merge.rows_for_keys(spark, result, candidates, keys)
-        merged = candidates if stored is None else _latest(stored.unionByName(candidates))
-        merge.upsert(spark, result, merged, keys)
-
-    run_to_end(read_stream(spark, source_dir, "actions"), folder, handle)
-    return merge.read_table(spark, result).select("cod_accion_cliente", "feh_fecha_modif", "fec_carga",
-                                                  "tip_cer_accion")
+    run_to_end(read_stream(spark, source_dir, "actions"), folder, lambda batch, _: merge_action_loads(spark, result, batch))
+    return merge.read_table(spark, result, ["cod_accion_cliente"],
+                            "cod_accion_cliente long, feh_fecha_modif timestamp, fec_carga date, tip_cer_accion string")
 
 
 def action_channel_counts(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC,
@@ -181,18 +178,18 @@ def action_channel_counts(spark: SparkSession, source_dir: str, spec: FeatureSpe
             return
         # Stored rows are bucketed by their entity key, so the rows reaching a
         # touched customer or contract are found by reading only its buckets.
-        merge.upsert(spark, distinct_rows, new_rows.withColumn("_row", row_digest(row_keys)), ["_row"],
+        merge.upsert(spark, distinct_rows, new_rows.withColumn("_row", row_digest(row_keys)), ["cod_clave_entidad", "_row"],
                      bucket_keys=["cod_clave_entidad"])
         reached = act.attach_actions(new_rows.where(F.col("cod_entidad") == spec.customer_entity),
                                      new_rows.where(F.col("cod_entidad") == spec.contract_entity), pairs, spec)
         touched_pairs = reached.select(*spec.keys).distinct().checkpoint()
         entity_keys = (touched_pairs.select(F.col(spec.keys[0]).cast("string").alias("cod_clave_entidad"))
                        .unionByName(touched_pairs.select(F.col(spec.keys[1]).cast("string").alias("cod_clave_entidad"))))
-        stored = merge.rows_for_keys(spark, distinct_rows, entity_keys, ["cod_clave_entidad"]).drop("_row")
+        stored = merge.rows_for_keys(spark, distinct_rows, entity_keys, ["cod_clave_entidad"], ["cod_clave_entidad", "_row"]).drop("_row")
         recount = act.action_channel_counts(act.attach_actions(
             stored.where(F.col("cod_entidad") == spec.customer_entity),
             stored.where(F.col("cod_entidad") == spec.contract_entity), touched_pairs, spec), spec)
         merge.upsert(spark, result, recount, count_keys)
 
     run_to_end(read_stream(spark, source_dir, "actions"), folder, handle)
-    return merge.read_table(spark, result).select(*count_keys, "total")
+    return merge.read_table(spark, result, count_keys, f"{spec.keys[0]} long, {spec.keys[1]} long, tipo string, tip_canal string, total long")
