@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -73,18 +72,23 @@ def passing(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
 
-def may_be_in(number: Column, numbers: DataFrame) -> Column:
-    """Whether `number` is in the only column of `numbers`, or by chance for some others; false for null.
+def split_by_numbers(df: DataFrame, number: Column, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of `df` whose `number` may be in the only column of `numbers`, all other rows).
 
-    Long texts that have no partner in an exact join stay where they are if
-    this condition comes first. Only the numbers go to the Python workers.
+    Rows without a partner in an exact join stay where they are if only the
+    first part takes part in it. The first part holds by chance some rows more;
+    rows whose `number` is null are in the second. The bits that tell the parts
+    apart take 16 MB at most, and no Python worker.
     """
-    bits = numbers.sparkSession.sparkContext.broadcast(number_filter(numbers))
-
-    @F.pandas_udf("boolean")
-    def met(ids: pd.Series) -> pd.Series:
-        return pd.Series(passing(ids.to_numpy(np.int64), bits.value))
-    return number.isNotNull() & met(F.coalesce(number, F.lit(0)))
+    slot = lambda n: F.pmod(n, F.lit(FILTER_BITS)).cast("int")
+    place = lambda n: slot(n).bitwiseAND(32767)
+    block, bits = free_name(df, "bit_block"), free_name(df, "bit_map")
+    known = numbers[numbers.columns[0]]
+    maps = numbers.where(known.isNotNull()).groupBy(F.shiftright(slot(known), 15).alias(block)).agg(F.bitmap_construct_agg(place(known)).alias(bits))
+    joined = df.join(F.broadcast(maps), F.shiftright(slot(number), 15) == F.col(block), "left")
+    byte = F.conv(F.hex(F.substr(bits, F.shiftright(place(number), 3) + 1, F.lit(1))), 16, 10).cast("int")
+    met = F.coalesce(F.call_function("shiftright", byte, place(number) % 8).bitwiseAND(1) == 1, F.lit(False))
+    return joined.where(met).select(*[df[c] for c in df.columns]), joined.where(~met).select(*[df[c] for c in df.columns])
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -133,6 +137,7 @@ def built_once(source: object, build: Callable):
     stage = task.stageId() if task else None
     for name in [k for k, (_, _, used) in _BUILT.items() if used != stage and k != build.__qualname__]:
         del _BUILT[name]
+        pa.default_memory_pool().release_unused()
     known = _BUILT.get(build.__qualname__)
     built = known[1] if known and known[0] is source else build(source)
     _BUILT[build.__qualname__] = (source, built, stage)

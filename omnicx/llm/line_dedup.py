@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicx.llm.frames import free_name, id_and_text, map_texts, may_be_in, slices, stored
+from omnicx.llm.frames import free_name, id_and_text, map_texts, slices, split_by_numbers, stored
 from omnicx.llm.minhash import mixed, word_hashes
 
 #: Lines of at least so many words also count as equal with one word edited: at most a tenth of them.
@@ -95,7 +95,7 @@ def line_variants(docs: DataFrame, firsts: DataFrame) -> DataFrame:
                         "doc_id": pa.array(doc_ids), "line_no": pa.array(line_nos.astype(np.int32)), "line": pa.array(lines),
                         "key": pa.array(np.concatenate(keys)), "place": pa.array(np.concatenate(places))})
     # The lists grow with the corpus, so they are never sent to every executor: both sides are shuffled at any size.
-    likely = docs.where(may_be_in(docs["doc_id"], firsts.select("doc_id")))
+    likely = split_by_numbers(docs, docs["doc_id"], firsts.select("doc_id"))[0]
     return likely.join(firsts.hint("merge"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         run, "doc_id long, line_no int, line long, key long, place int")
 
@@ -155,12 +155,12 @@ def remove_repeated_lines(docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT,
     docs = docs.drop("removed_lines")
     number = docs[id_col].cast("long")
     # Texts that lose no line stay where they are.
-    likely = F.coalesce(may_be_in(number, by_doc.select(key)), F.lit(False))
-    joined = docs.where(likely).join(by_doc.hint("merge"), number == F.col(key), "left").drop(key)
+    likely, whole = split_by_numbers(docs, number, by_doc.select(key))
+    joined = likely.join(by_doc.hint("merge"), likely[id_col].cast("long") == F.col(key), "left").drop(key)
     # The lines that stay, with their numbers counted from 0 as above.
     kept = F.filter(F.transform(F.split(F.col(text_col), "\n", -1), lambda x, i: F.struct(i.alias("i"), x.alias("x"))),
                     lambda s: ~F.array_contains(nos, s["i"]))
     text = F.when(F.col(nos).isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda s: s["x"]), "\n"))
     shorter = (joined.withColumn(text_col, text).withColumn("removed_lines", F.coalesce(F.size(nos), F.lit(0)))
                .select(*docs.columns, F.greatest("removed_lines", F.lit(0)).alias("removed_lines")))
-    return shorter.union(docs.where(~likely).withColumn("removed_lines", F.lit(0)))
+    return shorter.union(whole.withColumn("removed_lines", F.lit(0)))

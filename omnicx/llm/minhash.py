@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from omnicx.llm.frames import built_once, connected_components, id_and_text, map_texts, may_be_in, stored
+from omnicx.llm.frames import built_once, connected_components, id_and_text, map_texts, split_by_numbers, stored
 
 COORDINATES = 24
 MATCHES = 9
@@ -164,7 +164,7 @@ def _decided(compared: DataFrame, docs: DataFrame, doc_ids: DataFrame, shingle_w
     if close.isEmpty():
         return compared
     wanted = doc_ids.join(close.select("id").union(close.select("head")).distinct(), "id", "left_semi").select("id", "doc_id")
-    texts = docs.where(may_be_in(docs["doc_id"], wanted.select("doc_id"))).join(wanted.select("doc_id"), "doc_id", "left_semi")
+    texts = split_by_numbers(docs, docs["doc_id"], wanted.select("doc_id"))[0].join(wanted.select("doc_id"), "doc_id", "left_semi")
     whole = shingle_sets(texts, shingle_words, whole=True).withColumn("id", F.xxhash64("digest"))
     whole = stored(whole.join(wanted, ["id", "doc_id"]).dropDuplicates(["id"]).select("id", "grams"), "whole-sets")
     shared = F.size(F.array_intersect("grams", "head_grams"))
@@ -241,7 +241,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .where(F.col("lists") >= MATCHES).select("id", "weight"))
     partnered = stored(weights.join(classes, "id"), "partnered")
     # Whole sets are needed only of documents that share enough lists with others.
-    likely = docs.where(may_be_in(docs["doc_id"], partnered.select("doc_id")))
+    likely = split_by_numbers(docs, docs["doc_id"], partnered.select("doc_id"))[0]
     compared = shingle_sets(likely.join(partnered.select("doc_id"), "doc_id", "left_semi"), shingle_words)
     sets = stored(compared.withColumn("id", F.xxhash64("digest")).join(partnered.select("id", "doc_id", "n", "weight"), ["id", "doc_id"])
                   .select("id", "n", "weight", "grams"), "sets")

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from omnicx.llm import chunk_dedup, contamination, line_dedup, minhash, packing, personal_data, quality_grades, quality_rules, text_models, url_templates, warc
+from omnicx.llm import chunk_dedup, contamination, frames, line_dedup, minhash, packing, personal_data, quality_grades, quality_rules, text_models, url_templates, warc
 
 LONG = "word " * 30_000 + "end"
 PASSAGE = " ".join(f"shared{i}" for i in range(60))
@@ -156,3 +156,12 @@ def test_long_texts_are_linked_exactly_from_the_limit_on(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs, shingle_words=1, percent=85).collect()}
     assert found == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_rows_split_by_numbers(spark):
+    ids = [None, 0, 1, 7, 8, 32767, 32768, 2**27, 2**27 + 5, -1, -2**60, 2**62, *range(100, 140)]
+    wanted = [None, 1, 8, 32767, 2**27 + 5, -1, 2**62, *range(100, 140, 3)]
+    df = spark.createDataFrame([(i, "x") for i in ids], "id long, bit_map string")
+    likely, others = (sorted(r.id for r in part.collect() if r.id is not None) for part in frames.split_by_numbers(df, df["id"], spark.createDataFrame([(i,) for i in wanted], "n long")))
+    slots = {i % frames.FILTER_BITS for i in wanted[1:]}
+    assert sorted(likely + others) == sorted(ids[1:]) and set(likely) == {i for i in ids[1:] if i % frames.FILTER_BITS in slots}
