@@ -3,9 +3,12 @@
 Documents with equal shingle sets are first folded into one. Each remaining
 document is posted under every (coordinate, value) pair of its signature. Two
 linked documents share at least `MATCHES` lists, but for about one link in a
-million at a similarity of 0.8 and fewer above. So a document leaves out its
-`MATCHES - 1` longest lists (those of frequent passages): both still meet in
-the shortest list they share.
+million at a similarity of 0.8 and fewer above, so only documents in that many
+shared lists are looked at further.
+
+Those are posted where `JOINED` coordinates agree at once, in `JOINS` lists each.
+Documents that merely share a passage rarely meet there, while linked ones do,
+again but for one link in a million.
 
 A list is never expanded into pairs. Its members are compared with one head,
 the document whose lists are longest in all: the most typical of them. Two
@@ -32,12 +35,14 @@ from omnicx.llm.frames import built_once, connected_components, id_and_text, map
 
 COORDINATES = 24
 MATCHES = 9
+JOINED = 6
+JOINS = 45
 HEAD_ROUNDS = 3
 CACHED_WORDS = 500_000
 
 _RNG = np.random.default_rng(20190401)
-_ODD = _RNG.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_XOR = _RNG.integers(0, 2**63, COORDINATES, dtype=np.uint64)
+_ODD = _RNG.integers(1, 2**63, JOINS * JOINED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_XOR = _RNG.integers(0, 2**63, JOINS * JOINED, dtype=np.uint64)
 
 
 class WordHashes(dict):
@@ -78,6 +83,27 @@ def shingle_hashes(words: list[bytes], hashes: WordHashes, size: int) -> np.ndar
     return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
 
 
+def lowest_hashes(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
+    """The MinHash signatures of non-empty shingle sets, one row each."""
+    starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
+    flat = np.concatenate(sets)
+    return np.stack([np.minimum.reduceat((flat ^ x) * a, starts) for a, x in zip(_ODD[:coordinates], _XOR, strict=False)], 1)
+
+
+def joined_coordinates(sets: list[np.ndarray]) -> list[np.ndarray | None]:
+    """`JOINS` hashes for each set, each of `JOINED` coordinates of its signature; none for an empty set."""
+    full = [i for i, s in enumerate(sets) if len(s)]
+    joined: list = [None] * len(sets)
+    if full:
+        low = lowest_hashes([sets[i] for i in full], JOINS * JOINED).reshape(len(full), JOINS, JOINED)
+        keys = np.arange(JOINS, dtype=np.uint64)[None, :]
+        for i in range(JOINED):
+            keys = mixed(keys + low[:, :, i])
+        for i, row in zip(full, keys.view(np.int64), strict=True):
+            joined[i] = row
+    return joined
+
+
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, n_shingles, digest, signature) of (doc_id, text); no digest for a text without words."""
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
@@ -87,10 +113,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         full = np.flatnonzero(sizes)
         signature: list = [None] * len(sets)
         if len(full):
-            flat = np.concatenate([sets[i] for i in full])
-            starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
-            lows = np.stack([np.minimum.reduceat((flat ^ x) * a, starts) for a, x in zip(_ODD, _XOR, strict=True)], 1)
-            for i, low in zip(full, lows.view(np.int64), strict=True):
+            for i, low in zip(full, lowest_hashes([sets[i] for i in full], COORDINATES).view(np.int64), strict=True):
                 signature[i] = low
         return {"doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()), "digest": _digests(sets),
                 "signature": pa.array(signature, pa.list_(pa.int64()))}
@@ -98,7 +121,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> DataFrame:
-    """(doc_id, digest, grams) of (doc_id, text).
+    """(doc_id, digest, grams, joined) of (doc_id, text); `joined` are the keys of the lists to meet in, left out if `whole`.
 
     `grams` holds the hashes of all shingles if `whole`, else their upper 32
     bits: half the data, and enough to compare two sets unless they are very
@@ -107,12 +130,12 @@ def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> Da
     def rows(ids: list, texts: list[bytes]) -> dict[str, pa.Array]:
         hashes = word_hashes()
         sets = [shingle_hashes(t.lower().split(), hashes, shingle_words) for t in texts]
+        out = {"doc_id": pa.array(ids, pa.int64()), "digest": _digests(sets)}
         if whole:
-            grams = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-        else:
-            grams = pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets], pa.list_(pa.int32()))
-        return {"doc_id": pa.array(ids, pa.int64()), "digest": _digests(sets), "grams": grams}
-    return map_texts(docs, f"doc_id long, digest binary, grams array<{'long' if whole else 'int'}>", rows)
+            return out | {"grams": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
+        grams = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets]
+        return out | {"grams": pa.array(grams, pa.list_(pa.int32())), "joined": pa.array(joined_coordinates(sets), pa.list_(pa.int64()))}
+    return map_texts(docs, "doc_id long, digest binary, grams " + ("array<long>" if whole else "array<int>, joined array<long>"), rows)
 
 
 def _digests(sets: list[np.ndarray]) -> pa.Array:
@@ -146,6 +169,7 @@ def member_pairs(postings: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs with sizes, `shared` shingles, whether they are `linked`, and the `rest` that the head lacks."""
+    sets = split_by_numbers(sets, sets["id"], pairs.select("id").union(pairs.select("head")))[0]
     head = sets.join(pairs.select(F.col("head").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("head"), F.col("n").alias("head_n"), F.col("grams").alias("head_grams"))
     both = (pairs.join(sets, "id").join(head, "head").withColumn("shared", F.size(F.array_intersect("grams", "head_grams"))))
     linked = F.col("shared") * 100 >= (F.col("n") + F.col("head_n") - F.col("shared")) * percent
@@ -244,11 +268,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     likely = split_by_numbers(docs, docs["doc_id"], partnered.select("doc_id"))[0]
     compared = shingle_sets(likely.join(partnered.select("doc_id"), "doc_id", "left_semi"), shingle_words)
     sets = stored(compared.withColumn("id", F.xxhash64("digest")).join(partnered.select("id", "doc_id", "n", "weight"), ["id", "doc_id"])
-                  .select("id", "n", "weight", "grams"), "sets")
-    pairs = stored(head_pairs(partnered.select("id", "weight", F.posexplode("signature").alias("i", "value")).select(
-        F.lit(0).cast("long").alias("family"), F.xxhash64("i", "value").alias("key"), "id", "weight",
-        F.col("id").alias("component"), F.lit(MATCHES).alias("need"))), "pairs")
-    links = similar_links(pairs, sets, percent, lambda found: _decided(found, docs, partnered, shingle_words, percent))
+                  .select("id", "n", "weight", "grams", "joined"), "sets")
+    pairs = stored(head_pairs(sets.select(F.lit(0).cast("long").alias("family"), F.explode("joined").alias("key"), "id", "weight",
+                                          F.col("id").alias("component"), F.lit(1).alias("need"))), "pairs")
+    links = similar_links(pairs, sets.drop("joined"), percent, lambda found: _decided(found, docs, partnered, shingle_words, percent))
     a, b = (classes.select(F.col("id").alias(c), F.col("doc_id").alias(f"doc_{c}")) for c in "ab")
     between = links.join(a, "a").join(b, "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
     copies = (usable.select("id", F.col("doc_id").alias("a"))
