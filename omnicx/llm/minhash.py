@@ -38,7 +38,9 @@ MATCHES = 9
 JOINED = 6
 JOINS = 45
 HEAD_ROUNDS = 3
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
+#: Text hashed at a time: a worker needs about eight times as much for it.
+STEP_BYTES = 4 << 20
 
 _RNG = np.random.default_rng(20190401)
 _ODD = _RNG.integers(1, 2**63, JOINS * JOINED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,7 +119,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 signature[i] = low
         return {"doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()), "digest": _digests(sets),
                 "signature": pa.array(signature, pa.list_(pa.int64()))}
-    return map_texts(docs, "doc_id long, n_shingles long, digest binary, signature array<long>", rows)
+    return map_texts(docs, "doc_id long, n_shingles long, digest binary, signature array<long>", rows, STEP_BYTES)
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> DataFrame:
@@ -135,7 +137,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> Da
             return out | {"grams": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
         grams = [np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in sets]
         return out | {"grams": pa.array(grams, pa.list_(pa.int32())), "joined": pa.array(joined_coordinates(sets), pa.list_(pa.int64()))}
-    return map_texts(docs, "doc_id long, digest binary, grams " + ("array<long>" if whole else "array<int>, joined array<long>"), rows)
+    return map_texts(docs, "doc_id long, digest binary, grams " + ("array<long>" if whole else "array<int>, joined array<long>"), rows, STEP_BYTES)
 
 
 def _digests(sets: list[np.ndarray]) -> pa.Array:
