@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 import struct
+import sys
 import zlib
 from collections.abc import Iterator
 
@@ -21,11 +22,11 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from omnicx.llm.frames import id_and_text, slices
+from omnicx.llm.frames import built_once, id_and_text, slices
 
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 #: Cost of attending to a document of n tokens: n + n * n / QUADRATIC_FROM.
 QUADRATIC_FROM = 1024
 
@@ -58,16 +59,12 @@ class WordIds(dict):
         return value
 
 
-_WORDS: dict[str, WordIds] = {}
-
-
 def word_ids(path: str) -> WordIds:
-    """The worker's cache for a vocabulary, emptied when it has grown large."""
-    if path not in _WORDS:
-        _WORDS[path] = WordIds(path)
-    if len(_WORDS[path]) > CACHED_WORDS:
-        _WORDS[path].clear()
-    return _WORDS[path]
+    """The worker's cache for a vocabulary, emptied when it has grown large and dropped when another stage builds its own."""
+    words = built_once(sys.intern(path), WordIds)
+    if len(words) > CACHED_WORDS:
+        words.clear()
+    return words
 
 
 def token_bytes(text: str, words: WordIds) -> bytes:

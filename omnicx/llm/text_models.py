@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from omnicx.llm.frames import map_texts
 
 SLOTS = 1 << 18
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 #: The weights of longer words are not cached: without blanks, a word can be a whole text.
 CACHED_WORD_BYTES = 64
 SYMBOLS = b"#*$%&|<>"
