@@ -135,3 +135,40 @@ def call_reduction_by_topic(action_rows: DataFrame, events: DataFrame, interacti
     whole = _all_topics(visitors.join(sides, "tema", "left"), {"tema": [name for name, _ in spec.topics]}).na.fill(0)
     change = F.try_divide(F.col("llamadas_despues") - F.col("llamadas_antes"), F.col("llamadas_antes"))
     return whole.select("tema", "clientes", "llamadas_antes", "llamadas_despues", change.alias("variacion"))
+
+
+def customer_journeys(action_rows: DataFrame, events: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, days: int = 7) -> DataFrame:
+    """Runs of a customer's web sessions and contacts without a pause of more than `days`, one row per run.
+
+    A session or contact counts once, at its first appearance. Whatever happens
+    on one day belongs together (`days` is at least 1), so each day is summed up
+    before a customer's days are put in order. Columns: first and last instant,
+    sessions, contacts, calls, the topics visited, and whether a call came after
+    a session.
+    """
+    customer, visitor = spec.keys[0], spec.web_keys[0]
+    no_time = F.lit(None).cast("long")
+    met = [f"met_{topic}" for topic, _ in spec.topics]
+    sessions = (events.where(F.col(visitor).isNotNull() & F.col("session_id").isNotNull())
+                .groupBy(F.col(visitor).alias(customer), "session_id")
+                .agg((F.min("fecha_evento") * 1000).alias("session"),
+                     *[F.max(F.coalesce(F.col("url").contains(marker), F.lit(False))).alias(m) for m, (_, marker) in zip(met, spec.topics, strict=True)])
+                .select(customer, "session", no_time.alias("contact"), no_time.alias("call"), *met))
+    contacts = (action_rows.where(F.col("cod_interac_cli").isNotNull()).groupBy(customer, "cod_interac_cli")
+                .agg(F.min(F.unix_micros("feh_fecha_hora")).alias("contact"), F.max(F.col("cod_llamada").isNotNull()).alias("by_phone"))
+                .select(customer, no_time.alias("session"), "contact", F.when(F.col("by_phone"), F.col("contact")).alias("call"),
+                        *[F.lit(False).alias(m) for m in met]))
+    at = F.coalesce("session", "contact")
+    by_day = (sessions.union(contacts).groupBy(customer, day_start(at).alias("day"))
+              .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.min("session").alias("first_session"), F.max("call").alias("last_call"),
+                   *[F.count(c).alias(f"{c}s") for c in ("session", "contact", "call")], *[F.max(m).alias(m) for m in met]))
+    in_order = Window.partitionBy(customer).orderBy("day")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    runs = (by_day.withColumn("starts", F.coalesce(pause > days * DAY, F.lit(True)).cast("long"))
+            .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+    topics = F.array_compact(F.array(*[F.when(F.max(m), F.lit(topic)) for m, (topic, _) in zip(met, spec.topics, strict=True)]))
+    return runs.groupBy(customer, "run").agg(
+        F.timestamp_micros(F.min("first")).alias("inicio"), F.timestamp_micros(F.max("last")).alias("fin"),
+        F.sum("sessions").alias("sesiones"), F.sum("contacts").alias("contactos"), F.sum("calls").alias("llamadas"),
+        F.array_sort(topics).alias("temas"),
+        F.coalesce(F.max("last_call") > F.min("first_session"), F.lit(False)).cast("int").alias("llamada_tras_web")).drop("run")

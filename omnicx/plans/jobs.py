@@ -601,6 +601,12 @@ def call_reduction_by_topic(spark: SparkSession, source_dir: str) -> DataFrame:
     return contacts.call_reduction_by_topic(ft.action_links(src, SPEC), src.web_events, src.interactions, SPEC)
 
 
+def customer_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web sessions and contacts of each customer joined into journeys, with those that end in a phone call marked."""
+    src = _src(spark, source_dir)
+    return contacts.customer_journeys(ft.action_links(src, SPEC), src.web_events, SPEC)
+
+
 # --- segments and campaigns ------------------------------------------------------
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

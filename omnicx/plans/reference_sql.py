@@ -382,6 +382,30 @@ d AS (SELECT tema, count(*) AS n FROM done GROUP BY tema)
 SELECT t.tema, t.tipo, coalesce(v.n, 0) AS visitantes, coalesce(d.n, 0) AS convertidos, CAST(coalesce(d.n, 0) AS DOUBLE) / v.n AS tasa
 FROM topics t LEFT JOIN v USING (tema) LEFT JOIN d USING (tema)"""
 
+CUSTOMER_JOURNEYS_SQL = f"""WITH {_TABLE_CTES},
+topics(tema, marker) AS (VALUES {", ".join(f"('{t}', '{m}')" for t, m in WEB_TOPICS)}),
+ev AS (
+  SELECT cliente AS cod_cliente, session_id AS id, min(fecha_evento) * 1000 AS moment, 'session' AS kind
+  FROM web_events WHERE session_id IS NOT NULL AND cliente IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT cod_cliente, cod_interac_cli, epoch_us(min(feh_fecha_hora)), CASE WHEN count(cod_llamada) > 0 THEN 'call' ELSE 'contact' END
+  FROM action_table GROUP BY cod_cliente, cod_interac_cli),
+gaps AS (
+  SELECT *, CASE WHEN moment - lag(moment) OVER w <= 7 * 86400000000 THEN 0 ELSE 1 END AS starts FROM ev
+  WINDOW w AS (PARTITION BY cod_cliente ORDER BY moment, kind, id)),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY cod_cliente ORDER BY moment, kind, id ROWS UNBOUNDED PRECEDING) AS run FROM gaps),
+seen AS (
+  SELECT r.cod_cliente, r.run, list_sort(list(DISTINCT t.tema)) AS temas
+  FROM runs r JOIN web_events w ON r.kind = 'session' AND w.cliente = r.cod_cliente AND w.session_id = r.id
+  JOIN topics t ON strpos(w.url, t.marker) > 0 GROUP BY ALL)
+SELECT r.cod_cliente, make_timestamptz(min(moment)) AS inicio, make_timestamptz(max(moment)) AS fin,
+       count(*) FILTER (kind = 'session') AS sesiones, count(*) FILTER (kind <> 'session') AS contactos,
+       count(*) FILTER (kind = 'call') AS llamadas, coalesce(any_value(s.temas), []) AS temas,
+       CAST(coalesce(max(moment) FILTER (kind = 'call') > min(moment) FILTER (kind = 'session'), false) AS INT) AS llamada_tras_web
+FROM runs r LEFT JOIN seen s ON s.cod_cliente = r.cod_cliente AND s.run = r.run
+GROUP BY r.cod_cliente, r.run"""
+
 CALL_REDUCTION_SQL = f"""WITH {_TABLE_CTES},
 topics(tema, marker) AS (VALUES {", ".join(f"('{name}', '{marker}')" for name, marker in WEB_TOPICS)}),
 p AS (SELECT min(epoch_us(feh_fecha_hora)) AS low, max(epoch_us(feh_fecha_hora)) AS high FROM interactions),
@@ -402,4 +426,5 @@ FEATURE_TABLE_ORACLES.update({
     "repeat_contact_rate": REPEAT_CONTACT_RATE_SQL,
     "web_topic_conversion": WEB_TOPIC_CONVERSION_SQL,
     "call_reduction_by_topic": CALL_REDUCTION_SQL,
+    "customer_journeys": CUSTOMER_JOURNEYS_SQL,
 })

@@ -73,3 +73,18 @@ def test_calls_count_on_the_side_of_the_first_visit_where_they_fall(spark):
     period = spark.createDataFrame([(T0 - DAYS(90),), (T0 + DAYS(90),)], "feh_fecha_hora timestamp")
     rows = {r.tema: tuple(r)[1:] for r in contacts.call_reduction_by_topic(actions, hits, period).collect()}
     assert len(rows) == 10 and rows["quejas"] == (1, 1, 2, 1.0) and rows["potencia"] == (0, 0, 0, None)
+
+
+def test_a_pause_of_over_seven_days_ends_a_journey(spark):
+    hit = lambda customer, session, at, page="": (customer, None, session, f"https://web.example/{page}", ms(at))
+    row = lambda i, customer, contact, at, call=None: (i, customer, i, "", contact, "WE", call, at)
+    hits = spark.createDataFrame([
+        hit(1, "a", T0, "quejas"), hit(1, "a", T0 + DAYS(20), "potencia"), hit(1, "a", T0), hit(1, None, T0 + DAYS(3)),  # a session counts at its start
+        hit(2, "b", T0), hit(3, "c", T0), hit(None, "d", T0)], HIT)
+    actions = spark.createDataFrame([
+        row(1, 1, "x", T0 + DAYS(7), "call"), row(2, 1, "x", T0 + DAYS(7)), row(3, 1, "y", T0 + DAYS(14) + MS),  # just in time, too late
+        row(4, 2, "z", T0, "call"), row(5, 4, "v", T0, "call")], ACTION)  # a call at the instant of a session isn't after it
+    got = {(r.cod_cliente, ms(r.inicio.astimezone(dt.timezone.utc)) - ms(T0)): (r.sesiones, r.contactos, r.llamadas, r.temas, r.llamada_tras_web)
+           for r in contacts.customer_journeys(actions, hits).collect()}
+    assert got == {(1, 0): (1, 1, 1, ["potencia", "quejas"], 1), (1, ms(T0 + DAYS(14) + MS) - ms(T0)): (0, 1, 0, [], 0),
+                   (2, 0): (1, 1, 1, [], 0), (3, 0): (1, 0, 0, [], 0), (4, 0): (0, 1, 1, [], 0)}
