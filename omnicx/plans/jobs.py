@@ -24,7 +24,7 @@ from omnicx.operators import customers as cust
 from omnicx.operators import evaluation as ev
 from omnicx.operators import facts, quality, reports, sampling, web
 from omnicx.operators import features as feat
-from omnicx.plans import campaigns, modeling, pipeline, segments
+from omnicx.plans import campaigns, contact_forecast, modeling, pipeline, segments
 from omnicx.plans import datasets as ds
 from omnicx.plans import feature_tables as ft
 from omnicx.sources import delimited, tables
@@ -619,3 +619,11 @@ def ebilling_campaign_ranking(spark: SparkSession, source_dir: str, seed: int =
     table = ft.customer_table(_src(spark, source_dir), SPEC)
     ranked = campaigns.ebilling_ranking(table, _model_dir(spark, source_dir), 150_000, seed, SPEC)
     return pipeline.replace_current(ranked, "ebilling_campaign_ranking")
+
+
+def phone_contact_forecast(spark: SparkSession, source_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    """Each customer's chance of a phone contact in the 90 days after the reference date, and whether there was one."""
+    src = _src(spark, source_dir)
+    history = contact_forecast.customer_history(ft.customer_base(src, SPEC), ft.action_links(src, SPEC), src.web_events, src.claims,
+                                                src.invoices, SPEC.as_of, 90, SPEC)
+    return contact_forecast.forecast(history, seed, SPEC)
