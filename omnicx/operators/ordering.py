@@ -18,13 +18,15 @@ def offsets_before(parts: DataFrame, part: str, *measures: str) -> DataFrame:
     return parts.select(part, *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"before_{m}") for m in measures])
 
 
-def range_sorted(df: DataFrame, order: list[Column | str], part: str, at: str) -> DataFrame:
+def range_sorted(df: DataFrame, order: list[Column | str], part: str, at: str, parts: int | None = None) -> DataFrame:
     """`df` stored in `order`, with the number of each row's range partition and its place there, from 0.
 
     The order should tell all rows apart, or equal rows end up in one partition.
+    Spark chooses the number of partitions by their size unless `parts` is given.
     """
+    dealt = df.repartitionByRange(*order) if parts is None else df.repartitionByRange(parts, *order)
     number = F.spark_partition_id()
-    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = (dealt.sortWithinPartitions(*order)
               .withColumn(at, F.monotonically_increasing_id() - F.shiftleft(number.cast("long"), 33)).withColumn(part, number))
     return tables.stored(placed, "sorted")
 
