@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,18 @@ from omnicx.operators.web import topic_hits
 from omnicx.sources.fs import is_folder
 from omnicx.sources.loader import Sources, source_path
 from omnicx.sources.schemas import SOURCE_SCHEMAS
+from omnicx.sources import tables
 from omnicx.sources.tables import work_dir
 from omnicx.spec import DEFAULT_SPEC, FeatureSpec
 from omnicx.streaming import merge
 
 
 # Version of the on-disk layout of stream state and result tables.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
+
+# Input of one micro-batch, in bytes of its files. Every batch looks up what is stored under
+# its keys, so a backlog of many small files is taken in a few large batches.
+BATCH_BYTES = 1 << 30
 
 
 def stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -42,29 +48,35 @@ def stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     return os.path.join(work_dir(spark), "streams", f"v{LAYOUT_VERSION}", f"{job}-{tag}")
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table as a stream of its files, with the declared schema.
 
     A table stored as a folder of part files is streamed file by file; a
     table stored as one file is picked out of its folder by name.
     """
     path = source_path(source_dir, name)
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
 def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None],
-               output_mode: str = "append") -> None:
+               output_mode: str = "append", reduce_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
     """Process every available row, then stop; progress is kept in `folder`/checkpoint.
 
-    Each micro-batch is materialised once with a reliable checkpoint before
-    the handler runs, because the handler reads it several times and a
-    stateful micro-batch plan must not be executed more than once.
+    Each micro-batch, after `reduce_batch`, is stored once before the handler
+    runs, because the handler reads it several times and a stateful micro-batch
+    plan must not be executed more than once. The handler gets it in the
+    caller's session, where adaptive execution applies as in any batch job.
     """
+    spark = stream.sparkSession
+
     def once(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.checkpoint()
+        path = os.path.join(folder, "batches", f"{batch_id}-{uuid.uuid4().hex}")
+        reduced = reduce_batch(batch)
+        reduced.write.parquet(path)
+        rows = spark.read.schema(reduced.schema).parquet(path)
         if not rows.isEmpty():
             handle(rows, batch_id)
 

@@ -53,7 +53,8 @@ def _add(rows: DataFrame, path: str, kind: str, bucket_keys: Sequence[str]) -> i
     spark = rows.sparkSession
     version = max((v for v, _, _ in _versions(spark, path)), default=0) + 1
     folder = os.path.join(path, f"{version:012}-{kind}-{uuid.uuid4().hex}")
-    rows.withColumn(BUCKET, bucket_of(bucket_keys)).write.partitionBy(BUCKET).parquet(folder)
+    # Gathered by bucket first; otherwise every task would leave a small file in every bucket.
+    rows.withColumn(BUCKET, bucket_of(bucket_keys)).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
     return len(_versions(spark, path))
 
 

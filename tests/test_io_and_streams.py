@@ -117,7 +117,8 @@ def _split_source(spark, src_dir, name, target):
     return out
 
 
-def test_streams_equal_batch_after_several_loads_and_restart(spark, sf0001):
+def test_streams_equal_batch_after_several_loads_and_restart(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)  # every file is a load of its own
     target = tempfile.mkdtemp(prefix="omnicx-stream-src-")
     for name in ("web_events", "invoices", "actions"):
         _split_source(spark, sf0001, name, target)
@@ -138,7 +139,8 @@ def test_streams_equal_batch_after_several_loads_and_restart(spark, sf0001):
     assert _sorted(streams.action_upserts(spark, target)) == latest
 
 
-def test_stream_reads_a_folder_by_uri_and_survives_a_first_file_without_hits(spark, sf0001, scratch):
+def test_stream_reads_a_folder_by_uri_and_survives_a_first_file_without_hits(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)  # every file is a load of its own
     events = spark.read.parquet(os.path.join(sf0001, "web_events.parquet"))
     folder = os.path.join(scratch, "web_events.parquet")
     events.limit(0).coalesce(1).write.parquet(folder)
@@ -147,3 +149,12 @@ def test_stream_reads_a_folder_by_uri_and_survives_a_first_file_without_hits(spa
     events.coalesce(1).write.mode("append").parquet(folder)
     got = streams.web_topic_activity(spark, "file://" + scratch)
     assert _sorted(got) == _sorted(streams.web_topic_activity(spark, sf0001))
+
+
+def test_a_backlog_of_small_files_is_taken_in_one_batch(spark, scratch):
+    rows = spark.range(60).selectExpr("id as num_factura", "id % 7 as cod_cliente", "id % 7 as cod_contrato", "date'2019-01-01' as fec_emision",
+                                      "cast(id as decimal(18,2)) as imp_total_factu", "'N' as tip_factura")
+    rows.repartition(6).write.parquet(os.path.join(scratch, "invoices.parquet"))
+    assert _sorted(streams.invoice_means(spark, scratch)) == _sorted(jobs.invoice_mean_per_contract(spark, scratch))
+    commits = os.path.join(streams.stream_folder(spark, "invoice_means", scratch), "checkpoint", "commits")
+    assert [n for n in os.listdir(commits) if n.isdigit()] == ["0"]

@@ -43,6 +43,12 @@ def test_a_small_batch_writes_little(spark, scratch):
     assert merge.rows_for_keys(spark, path, spark.createDataFrame([(5,), (-1,)], "k long"), ["k"], ["k"]).collect() == [(5, "h", 1)]
 
 
+def test_a_batch_from_many_tasks_leaves_few_files(spark, scratch):
+    path = os.path.join(scratch, "t")
+    merge.upsert(spark, path, spark.range(0, 20_000, 1, 16).select(F.col("id").alias("k"), F.lit("g").alias("g"), F.lit(1).alias("v")), ["k"])
+    assert sum(name.endswith(".parquet") for _, _, files in os.walk(path) for name in files) == merge.BUCKETS
+
+
 def test_a_write_that_stops_midway_changes_nothing(spark, scratch):
     path = os.path.join(scratch, "t")
     merge.upsert(spark, path, spark.createDataFrame([(1, "a", 1), (2, "a", 1)], SCHEMA), ["k"])
