@@ -180,28 +180,28 @@ def action_channel_counts(spark: SparkSession, source_dir: str, spec: FeatureSpe
     src = Sources(spark, source_dir)
     pairs = ft.customer_base(src, spec).select(*spec.keys) if pairs is None else pairs
     interactions = src.interactions
-    row_keys = list(act.ACTION_COLUMNS)
     count_keys = [*spec.keys, "tipo", "tip_canal"]
+    stored_keys = ["cod_clave_entidad", "_row"]
+
+    def classified(loads: DataFrame) -> DataFrame:
+        """What a count needs of each distinct action row, with a digest standing for the whole row."""
+        rows = act.customer_actions(loads, interactions, spec).unionByName(act.contract_actions(loads, interactions, spec))
+        return (rows.where(F.col("tipo") != F.lit(""))
+                .select("cod_entidad", "cod_clave_entidad", "tipo", "tip_canal", row_digest(list(act.ACTION_COLUMNS)).alias("_row")).distinct())
+
+    def attached(rows: DataFrame, to: DataFrame) -> DataFrame:
+        return act.attach_actions(rows.where(F.col("cod_entidad") == spec.customer_entity),
+                                  rows.where(F.col("cod_entidad") == spec.contract_entity), to, spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = act.customer_actions(batch, interactions, spec).unionByName(
-            act.contract_actions(batch, interactions, spec)).distinct()
-        if new_rows.isEmpty():
-            return
         # Stored rows are bucketed by their entity key, so the rows reaching a
         # touched customer or contract are found by reading only its buckets.
-        merge.upsert(spark, distinct_rows, new_rows.withColumn("_row", row_digest(row_keys)), ["cod_clave_entidad", "_row"],
-                     bucket_keys=["cod_clave_entidad"])
-        reached = act.attach_actions(new_rows.where(F.col("cod_entidad") == spec.customer_entity),
-                                     new_rows.where(F.col("cod_entidad") == spec.contract_entity), pairs, spec)
-        touched_pairs = reached.select(*spec.keys).distinct().checkpoint()
+        merge.upsert(spark, distinct_rows, batch, stored_keys, bucket_keys=["cod_clave_entidad"])
+        touched_pairs = tables.stored(attached(batch, pairs).select(*spec.keys).distinct(), "touched-pairs")
         entity_keys = (touched_pairs.select(F.col(spec.keys[0]).cast("string").alias("cod_clave_entidad"))
                        .unionByName(touched_pairs.select(F.col(spec.keys[1]).cast("string").alias("cod_clave_entidad"))))
-        stored = merge.rows_for_keys(spark, distinct_rows, entity_keys, ["cod_clave_entidad"], ["cod_clave_entidad", "_row"]).drop("_row")
-        recount = act.action_channel_counts(act.attach_actions(
-            stored.where(F.col("cod_entidad") == spec.customer_entity),
-            stored.where(F.col("cod_entidad") == spec.contract_entity), touched_pairs, spec), spec)
-        merge.upsert(spark, result, recount, count_keys)
+        stored = merge.rows_for_keys(spark, distinct_rows, entity_keys, ["cod_clave_entidad"], stored_keys)
+        merge.upsert(spark, result, act.action_channel_counts(attached(stored, touched_pairs), spec), count_keys)
 
-    run_to_end(read_stream(spark, source_dir, "actions"), folder, handle)
+    run_to_end(read_stream(spark, source_dir, "actions"), folder, handle, reduce_batch=classified)
     return merge.read_table(spark, result, count_keys, f"{spec.keys[0]} long, {spec.keys[1]} long, tipo string, tip_canal string, total long")
