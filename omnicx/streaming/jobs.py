@@ -112,16 +112,16 @@ def daily_sessions(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEF
     sessions, result = os.path.join(folder, "sessions"), os.path.join(folder, "result")
     ck, kk = spec.web_keys
     member_keys, group_keys = [ck, kk, "dia", "session_id"], [ck, kk, "dia"]
-    hits = read_stream(spark, source_dir, "web_events").withColumn("dia", epoch_ms_to_date("fecha_evento"))
-    members = hits.groupBy(*member_keys).agg(F.count(F.lit(1)).alias("hits"))
+    members = read_stream(spark, source_dir, "web_events").withColumn("dia", epoch_ms_to_date("fecha_evento")).select(*member_keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        known = merge.rows_for_keys(spark, sessions, batch, group_keys, member_keys)
+        touched = batch if known is None else known.unionByName(batch).distinct()
+        recount = touched.groupBy(*group_keys).agg(F.count("session_id").alias("sesiones"))
+        merge.upsert(spark, result, recount, group_keys)
         merge.upsert(spark, sessions, batch, member_keys, bucket_keys=group_keys)
-        touched = merge.rows_for_keys(spark, sessions, batch, group_keys, member_keys)
-        merge.upsert(spark, result, touched.groupBy(*group_keys).agg(F.count("session_id").alias("sesiones")),
-                     group_keys)
 
-    run_to_end(members, folder, handle, "update")
+    run_to_end(members, folder, handle, reduce_batch=lambda batch: batch.distinct())
     return merge.read_table(spark, result, group_keys, f"{ck} long, {kk} long, dia date, sesiones long").select(
         ck, kk, F.year("dia").alias("year"), F.month("dia").alias("month"), F.dayofmonth("dia").alias("day"),
         "sesiones")
