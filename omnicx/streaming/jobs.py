@@ -92,17 +92,22 @@ def web_topic_activity(spark: SparkSession, source_dir: str, spec: FeatureSpec =
     sessions, result = os.path.join(folder, "sessions"), os.path.join(folder, "result")
     ck, kk = spec.web_keys
     member_keys, group_keys = [ck, kk, "tema", "session_id"], [ck, kk, "tema"]
-    hits = topic_hits(read_stream(spark, source_dir, "web_events"), spec)
-    per_session = hits.groupBy(*member_keys).agg(F.min("fecha_evento").alias("mn"), F.max("fecha_evento").alias("mx"))
+    hits = topic_hits(read_stream(spark, source_dir, "web_events"), spec).select(
+        *member_keys, F.col("fecha_evento").alias("mn"), F.col("fecha_evento").alias("mx"))
+
+    def per_session(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*member_keys).agg(F.min("mn").alias("mn"), F.max("mx").alias("mx"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert(spark, sessions, batch, member_keys, bucket_keys=group_keys)
-        touched = merge.rows_for_keys(spark, sessions, batch, group_keys, member_keys)
+        known = merge.rows_for_keys(spark, sessions, batch, group_keys, member_keys)
+        # All sessions of the touched groups, so that they are counted from the same rows that are stored.
+        touched = batch if known is None else tables.stored(per_session(known.unionByName(batch)), "topic-sessions")
+        merge.upsert(spark, sessions, touched, member_keys, bucket_keys=group_keys)
         recount = touched.groupBy(*group_keys).agg(
             F.count("session_id").alias("sesiones"), F.min("mn").alias("min_evento"), F.max("mx").alias("max_evento"))
         merge.upsert(spark, result, recount, group_keys)
 
-    run_to_end(per_session, folder, handle, "update")
+    run_to_end(hits, folder, handle, reduce_batch=per_session)
     return merge.read_table(spark, result, group_keys, f"{ck} long, {kk} long, tema string, sesiones long, min_evento long, max_evento long")
 
 
