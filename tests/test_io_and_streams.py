@@ -158,3 +158,15 @@ def test_a_backlog_of_small_files_is_taken_in_one_batch(spark, scratch):
     assert _sorted(streams.invoice_means(spark, scratch)) == _sorted(jobs.invoice_mean_per_contract(spark, scratch))
     commits = os.path.join(streams.stream_folder(spark, "invoice_means", scratch), "checkpoint", "commits")
     assert [n for n in os.listdir(commits) if n.isdigit()] == ["0"]
+
+
+def test_an_export_over_its_cap_computes_its_rows_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    rows = spark.range(100).withColumn("v", F.udf(counted, "long")("id"))
+    assert pipeline.replace_export(rows, "numbers", 10, scratch).count() == 10
+    assert seen.value == 100
