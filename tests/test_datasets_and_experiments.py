@@ -44,3 +44,15 @@ def test_experiment_reports_five_consistent_models(spark, sf001):
         assert 0.0 <= r.auc <= 1.0
     best = max(r.auc for r in rows)
     assert [r.rango for r in rows if r.auc == best] == [1] * sum(1 for r in rows if r.auc == best)
+
+
+def test_only_drawn_rows_get_the_wide_features(spark, sf0001, monkeypatch):
+    src = Sources(spark, sf0001)
+    whole = {ds.EBILLING: ds.ebilling_dataset(ft.customer_table(src)), ds.COMPLAINT_CHANNEL: ds.complaint_channel_dataset(ft.action_table(src))}
+    widened, enriched = [], ft.customer_enriched
+    monkeypatch.setattr(ft, "customer_enriched", lambda *args: widened.append(enriched(*args)) or widened[-1])
+    for task, expected in whole.items():
+        got = jobs._task_dataset(spark, sf0001, task, ds.DEFAULT_SEED)
+        assert got.columns == expected.columns
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+        assert 0 < widened[-1].count() <= got.count()
