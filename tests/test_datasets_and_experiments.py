@@ -54,5 +54,5 @@ def test_only_drawn_rows_get_the_wide_features(spark, sf0001, monkeypatch):
     for task, expected in whole.items():
         got = jobs._task_dataset(spark, sf0001, task, ds.DEFAULT_SEED)
         assert got.columns == expected.columns
-        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
         assert 0 < widened[-1].count() <= got.count()
