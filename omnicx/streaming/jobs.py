@@ -62,17 +62,23 @@ def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None],
-               output_mode: str = "append", reduce_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+               output_mode: str = "append", reduce_batch: Callable[[DataFrame], DataFrame] | None = lambda batch: batch) -> None:
     """Process every available row, then stop; progress is kept in `folder`/checkpoint.
 
     Each micro-batch, after `reduce_batch`, is stored once before the handler
     runs, because the handler reads it several times and a stateful micro-batch
     plan must not be executed more than once. The handler gets it in the
     caller's session, where adaptive execution applies as in any batch job.
+    Without `reduce_batch` the handler reads the source files themselves: for
+    streams without state whose rows it needs in full only once.
     """
     spark = stream.sparkSession
 
     def once(batch: DataFrame, batch_id: int) -> None:
+        if reduce_batch is None:
+            if not batch.isEmpty():
+                handle(batch, batch_id)
+            return
         path = os.path.join(folder, "batches", f"{batch_id}-{uuid.uuid4().hex}")
         reduced = reduce_batch(batch)
         reduced.write.parquet(path)
@@ -153,19 +159,22 @@ def row_digest(cols: list[str]):
 
 
 def merge_action_loads(spark: SparkSession, path: str, loads: DataFrame) -> None:
-    """Merge action loads, in any order, into a table that holds each action's current version."""
+    """Merge action loads, in any order, into a table that holds each action's current version.
+
+    Loads and stored versions are gathered by bucket once; the latest are found and written there.
+    """
     keys = ["cod_accion_cliente"]
-    candidates = act.latest_action_versions(loads)
-    known = merge.rows_for_keys(spark, path, candidates, keys, keys)
-    merged = candidates if known is None else act.latest_action_versions(known.select(*candidates.columns).unionByName(candidates))
-    merge.upsert(spark, path, merged, keys)
+    loads = loads.where(F.col(keys[0]).isNotNull())
+    known = merge.rows_for_keys(spark, path, loads, keys, keys)
+    versions = loads if known is None else known.select(*loads.columns).unionByName(loads)
+    merge.upsert(spark, path, act.latest_action_versions(merge.gathered(versions, keys), [merge.BUCKET]), keys)
 
 
 def action_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     """A table keyed by action id that always holds each action's current version."""
     folder = stream_folder(spark, "action_upserts", source_dir)
     result = os.path.join(folder, "result")
-    run_to_end(read_stream(spark, source_dir, "actions"), folder, lambda batch, _: merge_action_loads(spark, result, batch))
+    run_to_end(read_stream(spark, source_dir, "actions"), folder, lambda batch, _: merge_action_loads(spark, result, batch), reduce_batch=None)
     return merge.read_table(spark, result, ["cod_accion_cliente"],
                             "cod_accion_cliente long, feh_fecha_modif timestamp, fec_carga date, tip_cer_accion string")
 

@@ -35,6 +35,11 @@ def bucket_of(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` with their bucket, each bucket in one task: grouping by bucket and key, then writing, moves no row again."""
+    return rows.withColumn(BUCKET, bucket_of(keys)).repartition(BUCKET)
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     """(version, kind, folder) of the complete folders that make up the table, oldest first."""
     found = []
@@ -54,7 +59,9 @@ def _add(rows: DataFrame, path: str, kind: str, bucket_keys: Sequence[str]) -> i
     version = max((v for v, _, _ in _versions(spark, path)), default=0) + 1
     folder = os.path.join(path, f"{version:012}-{kind}-{uuid.uuid4().hex}")
     # Gathered by bucket first; otherwise every task would leave a small file in every bucket.
-    rows.withColumn(BUCKET, bucket_of(bucket_keys)).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
+    if BUCKET not in rows.columns:
+        rows = rows.withColumn(BUCKET, bucket_of(bucket_keys)).hint("rebalance", F.col(BUCKET))
+    rows.write.partitionBy(BUCKET).parquet(folder)
     return len(_versions(spark, path))
 
 
@@ -91,7 +98,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     """Replace the rows of `path` whose key (NULLs equal) appears in `updates`; insert the others.
 
     Rows are bucketed by `bucket_keys` (a prefix of the key, by default the
-    whole key), so all members of one group share a bucket.
+    whole key), so all members of one group share a bucket. Updates that are
+    `gathered` already are written as they lie.
     """
     bucket_keys = bucket_keys or keys
     if _add(updates, path, "change", bucket_keys) > COMPACT_AFTER:
@@ -105,10 +113,10 @@ def delete_keys(path: str, keys_df: DataFrame, keys: Sequence[str]) -> None:
 
 def rows_for_keys(spark: SparkSession, path: str, wanted: DataFrame, bucket_keys: Sequence[str], keys: Sequence[str]) -> DataFrame | None:
     """Current rows of `path` whose `bucket_keys` appear in `wanted`, read from the buckets involved only."""
+    if not _versions(spark, path):
+        return None
     touched = [r[0] for r in wanted.select(bucket_of(bucket_keys).alias(BUCKET)).distinct().collect()]
     current = _current(spark, path, keys, touched)
-    if current is None:
-        return None
     # Fresh names, so that joining back to a related table is never a self-join.
     names = [f"_key{i}" for i in range(len(bucket_keys))]
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(bucket_keys, names, strict=True)])

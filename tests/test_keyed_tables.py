@@ -69,3 +69,18 @@ def test_streams_without_matches_are_empty(spark, sf0001, scratch):
         spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).limit(0).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     for job in (streams.web_topic_activity, streams.daily_sessions, streams.invoice_means, streams.action_upserts, streams.action_channel_counts):
         assert job(spark, scratch).collect() == []
+
+
+def test_merging_action_loads_moves_each_row_once(spark, sf0001, scratch, monkeypatch):
+    plans = []
+    upsert = merge.upsert
+    monkeypatch.setattr(merge, "upsert", lambda s, path, rows, keys: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), upsert(s, path, rows, keys)))
+    loads = spark.read.parquet(os.path.join(sf0001, "actions.parquet"))
+    path = os.path.join(scratch, "t")
+    streams.merge_action_loads(spark, path, loads)
+    assert plans[0].count("Exchange ") == 1
+    streams.merge_action_loads(spark, path, loads.withColumn("fec_carga", F.date_add("fec_carga", -1)))
+    expected = loads.where("cod_accion_cliente is not null").select("cod_accion_cliente").distinct().count()
+    stored = merge.stored_rows(spark, path, ["cod_accion_cliente"])
+    assert stored.count() == expected
+    assert stored.select(*loads.columns).exceptAll(loads).isEmpty()
