@@ -25,7 +25,8 @@ def repeated(spark, sf0001, scratch):
 
 
 @pytest.mark.parametrize(("export", "whole"), [
-    (jobs._action_export_rows, lambda src: ft.action_export_rows(ft.action_table(src, SPEC), SPEC))])
+    (jobs._action_export_rows, lambda src: ft.action_export_rows(ft.action_table(src, SPEC), SPEC)),
+    (jobs._customer_export_rows, lambda src: ft.customer_export_rows(ft.customer_table(src, SPEC), SPEC))])
 def test_rows_are_chosen_before_they_get_features(spark, repeated, export, whole):
     expected = whole(Sources(spark, repeated)).persist()
     everything = export(spark, repeated, 10**6)
