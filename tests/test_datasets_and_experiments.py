@@ -56,3 +56,13 @@ def test_only_drawn_rows_get_the_wide_features(spark, sf0001, monkeypatch):
         assert got.columns == expected.columns
         assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
         assert 0 < widened[-1].count() <= got.count()
+
+
+def test_facts_of_undrawn_pairs_are_left_out_before_they_are_grouped(spark, sf0001, monkeypatch):
+    used, enriched = [], ft.customer_enriched
+    monkeypatch.setattr(ft, "customer_enriched", lambda *args: used.append(args[0]) or enriched(*args))
+    for task in (ds.EBILLING, ds.COMPLAINT_CHANNEL):
+        drawn = jobs._task_dataset(spark, sf0001, task, ds.DEFAULT_SEED)
+        keys = ["cod_cliente", "cod_contrato"]
+        assert used[-1].invoices.count() > 0
+        assert used[-1].invoices.join(drawn.select(*keys), keys, "left_anti").count() == 0
