@@ -45,3 +45,11 @@ def test_split_keeps_customers_together(spark):
     share = out.select("cod_cliente", "conjunto").distinct().where("conjunto = 'train'").count() / 12000
     assert abs(share - 0.7) < 0.02
     assert out.count() == 30000
+
+
+def test_cap_reads_the_rows_once_and_is_exact_among_equal_values(spark):
+    rows = spark.range(5000).withColumn("u", sampling.uniform_hash(1, ["id"]))
+    chosen = sampling.cap_by_hash(rows, "u", 1234)
+    assert chosen._jdf.queryExecution().optimizedPlan().toString().count("Range") == 1
+    assert sorted(r.id for r in chosen.collect()) == sorted(r.id for r in rows.orderBy("u").limit(1234).collect())
+    assert sampling.cap_by_hash(rows.union(rows), "u", 1235).count() == 1235
