@@ -22,3 +22,9 @@ def test_full_build_computes_the_base_once(spark, sf0001, scratch, bases):
     path = os.path.join(scratch, "customer_table")
     incremental.full_build(spark, Sources(spark, sf0001), path)
     assert len(bases) == 1
+
+
+def test_campaign_computes_the_base_once(spark, sf0001, bases, monkeypatch):
+    monkeypatch.setattr(campaigns, "ebilling_ranking", lambda table, *_: table.limit(1))
+    assert jobs.ebilling_campaign_ranking(spark, sf0001).count() == 1
+    assert len(bases) == 1
