@@ -28,3 +28,19 @@ def test_campaign_computes_the_base_once(spark, sf0001, bases, monkeypatch):
     monkeypatch.setattr(campaigns, "ebilling_ranking", lambda table, *_: table.limit(1))
     assert jobs.ebilling_campaign_ranking(spark, sf0001).count() == 1
     assert len(bases) == 1
+
+
+def test_models_of_an_experiment_share_prepared_rows(spark, sf0001, scratch, monkeypatch):
+    fitted_on, classifier = [], modeling.MODELS["decision_tree"]
+
+    def spied():
+        model = classifier()
+        fit = model.fit
+        model.fit = lambda rows: fitted_on.append(rows) or fit(rows)
+        return model
+
+    monkeypatch.setattr(modeling, "MODELS", {"decision_tree": spied, "random_forest": spied})
+    dataset = ds.ebilling_dataset(ft.customer_table(Sources(spark, sf0001)))
+    table, _ = modeling.run_experiment(spark, dataset, ds.EBILLING, 1, scratch, ("decision_tree", "random_forest"))
+    assert table.count() == 2
+    assert fitted_on[0] is fitted_on[1] and fitted_on[0].columns == ["features", "label"]
